@@ -118,7 +118,14 @@ def interval_rates(pairs: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
 
 def rate_points(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, scale: float = RATE_SCALE) -> DataFrame:
     """Events to points ``(key, x, y)``: x is the interval's index, y its rate."""
-    pairs = adjacent_instants(hits_per_instant(events), bucket_ms)
+    return points_from_instants(hits_per_instant(events), bucket_ms, scale)
+
+
+def points_from_instants(
+    instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, scale: float = RATE_SCALE
+) -> DataFrame:
+    """Instants ``(key, ts_ms, hits)`` to points ``(key, x, y)``."""
+    pairs = adjacent_instants(instants, bucket_ms)
     return pairs.select("key", F.col("idx").alias("x"), rate_expr(scale).alias("y"))
 
 

@@ -31,14 +31,16 @@ def events_from(df: DataFrame, key, time_col: str, extra: tuple[str, ...] = ())
     )
 
 
-def click_search_events(clicks: DataFrame, time_col: str = "query_time", with_id: bool = False) -> DataFrame:
+def click_search_events(
+    clicks: DataFrame, time_col: str = "query_time", with_id: bool = False, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Events of the typed click table: normalized search string and search time in ms.
 
     Every row counts, redelivered copies included, because each click is a
     hit.  ``time_col="click_time"`` measures clicks instead of searches.
     """
-    extra = ("click_id",) if with_id else ()
-    return events_from(clicks.where(F.col("query").isNotNull()), normalize_key("query"), time_col, extra)
+    carried = (("click_id",) if with_id else ()) + tuple(extra)
+    return events_from(clicks.where(F.col("query").isNotNull()), normalize_key("query"), time_col, carried)
 
 
 def distinct_clicks(clicks: DataFrame) -> DataFrame:
