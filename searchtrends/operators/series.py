@@ -85,7 +85,12 @@ def ordered_instants(instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
         F.lead("first_hits").over(across).alias("bucket_next_hits"),
     )
 
-    return local.join(offsets, ["key", "bucket"], "inner").select(
+    # Null-safe keys: the optimizer then infers no extra null filters on
+    # either side, both sides keep the same (key, ts_ms) subtree and the
+    # events are scanned and shuffled once.
+    offsets = offsets.withColumnRenamed("key", "o_key").withColumnRenamed("bucket", "o_bucket")
+    on = F.col("key").eqNullSafe(F.col("o_key")) & F.col("bucket").eqNullSafe(F.col("o_bucket"))
+    return local.join(offsets, on, "inner").select(
         "key",
         "ts_ms",
         "hits",
