@@ -154,3 +154,25 @@ def approx_rate_quantiles(points: DataFrame, accuracy: int = 10_000) -> DataFram
     return points.groupBy("key").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "key", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+def ordering_task_load(events: DataFrame, bucket_ms: int | None = None) -> DataFrame:
+    """Per key: instants, time buckets and the largest bucket, the size of its biggest ordering task.
+
+    The series operators order a key's instants inside time buckets; this
+    shows how large those groups get, to choose the bucket width.
+    """
+    from searchtrends.operators.series import DEFAULT_BUCKET_MS
+
+    width = bucket_ms or DEFAULT_BUCKET_MS
+    per_bucket = (
+        hits_per_instant(events)
+        .withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(width)).cast("long"))
+        .groupBy("key", "bucket")
+        .agg(F.count(F.lit(1)).alias("instants"))
+    )
+    return per_bucket.groupBy("key").agg(
+        F.sum("instants").cast("long").alias("instants"),
+        F.count(F.lit(1)).alias("buckets"),
+        F.max("instants").alias("largest_bucket"),
+    )

@@ -311,3 +311,8 @@ def clicks_upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
     clicks = _clicks(spark, folder)
     return merge_by_key(clicks.limit(0), clicks, "click_id")
+
+
+def ordering_task_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Instants, hour buckets and largest bucket per key."""
+    return activity.ordering_task_load(_events(spark, folder))
