@@ -152,14 +152,23 @@ def trend_slopes_min_support(spark: SparkSession, folder: str, min_points: int =
 
 
 def trend_shift_between_months(spark: SparkSession, folder: str) -> DataFrame:
-    """March slope against May slope per key, and the shift between them."""
+    """March slope against May slope per key, and the shift between them.
+
+    Both months go through one pass of the series operators with
+    (key, month) as the series key, then fold into one row per key.
+    """
     events = _events(spark, folder)
-    march = slopes_in_range(events, _ms("2026-03-01T00:00"), _ms("2026-04-01T00:00"))
-    may = slopes_in_range(events, _ms("2026-05-01T00:00"), _ms("2026-06-01T00:00"))
-    joined = march.select("key", F.col("slope").alias("march_slope")).join(
-        may.select("key", F.col("slope").alias("may_slope")), "key", "full_outer"
+    march = (F.col("ts_ms") >= _ms("2026-03-01T00:00")) & (F.col("ts_ms") < _ms("2026-04-01T00:00"))
+    may = (F.col("ts_ms") >= _ms("2026-05-01T00:00")) & (F.col("ts_ms") < _ms("2026-06-01T00:00"))
+    tagged = events.select(
+        "key", "ts_ms", F.when(march, F.lit("march")).when(may, F.lit("may")).alias("month")
+    ).where(F.col("month").isNotNull())
+    per_month = slopes_per_period(tagged, "month")
+    folded = per_month.groupBy("key").agg(
+        F.max(F.when(F.col("month") == "march", F.col("slope"))).alias("march_slope"),
+        F.max(F.when(F.col("month") == "may", F.col("slope"))).alias("may_slope"),
     )
-    return joined.select("key", "march_slope", "may_slope", (F.col("may_slope") - F.col("march_slope")).alias("shift"))
+    return folded.select("key", "march_slope", "may_slope", (F.col("may_slope") - F.col("march_slope")).alias("shift"))
 
 
 def search_trends_distinct_clicks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

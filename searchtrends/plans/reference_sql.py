@@ -123,6 +123,111 @@ SELECT key, count(*) AS n,
 FROM g GROUP BY key HAVING count(*) >= 2
 """
 
+_NORMALIZED = (
+    "lower(trim(regexp_replace(regexp_replace(query, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), '[^A-Za-z0-9_ ]', '', 'g')))"
+)
+
+
+def _events(key_expr: str, time_col: str, where: str, source: str = "query_clicks") -> str:
+    return (
+        f"\nevents AS (\n  SELECT {key_expr} AS key, epoch_us({time_col}) // 1000 AS ts_ms\n"
+        f"  FROM {source}\n  WHERE {where}\n)"
+    )
+
+
+def _ranking(events_cte: str, min_points: int = 1) -> str:
+    kept = "slopes" if min_points <= 1 else f"(SELECT * FROM slopes WHERE n >= {min_points})"
+    ranked = _RANKED.replace("FROM slopes", f"FROM {kept}")
+    return _with(events_cte, _SERIES, ranked) + "SELECT * FROM growing UNION ALL SELECT * FROM declining"
+
+
+CLICK_TIME_TRENDS_SQL = _ranking(_events(_NORMALIZED, "click_time", "query IS NOT NULL AND click_time IS NOT NULL"))
+
+CATEGORY_TRENDS_SQL = _ranking(_events("category", "query_time", "query_time IS NOT NULL"))
+
+TREND_SLOPES_MIN_SUPPORT_SQL = _ranking(_CLICK_EVENTS, min_points=5)
+
+SEARCH_TRENDS_DISTINCT_CLICKS_SQL = _ranking(
+    _events(
+        _NORMALIZED,
+        "query_time",
+        "query IS NOT NULL AND query_time IS NOT NULL",
+        "(SELECT DISTINCT ON (click_id) * FROM query_clicks)",
+    )
+)
+
+DEPARTMENT_TRENDS_SQL = _with(
+    _events(
+        "department",
+        "query_time",
+        "query_time IS NOT NULL",
+        "query_clicks JOIN categories ON category = category_code",
+    ),
+    _SERIES,
+) + "SELECT key AS department, n, slope FROM slopes"
+
+TREND_SLOPES_IN_RANGE_SQL = _with(
+    _events(
+        _NORMALIZED,
+        "query_time",
+        "query IS NOT NULL AND query_time >= TIMESTAMP '2026-04-01' AND query_time < TIMESTAMP '2026-05-01'",
+    ),
+    _SERIES,
+) + "SELECT key, n, slope FROM slopes"
+
+DAILY_KEY_HITS_SQL = _with(_CLICK_EVENTS) + (
+    "SELECT key, CAST(to_timestamp(ts_ms / 1000) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS hits, "
+    "count(DISTINCT ts_ms) AS instants FROM events GROUP BY ALL"
+)
+
+HOT_SEARCH_KEYS_SQL = _with(_CLICK_EVENTS) + (
+    "SELECT CAST(row_number() OVER (ORDER BY events DESC, key) AS INTEGER) AS rank, key, events, "
+    "events / (SELECT count(*) FROM events) AS share, instants FROM "
+    "(SELECT key, count(*) AS events, count(DISTINCT ts_ms) AS instants FROM events GROUP BY key "
+    "ORDER BY events DESC, key LIMIT 20)"
+)
+
+QUERY_SURFACE_FORMS_SQL = (
+    f"SELECT key, query, clicks, CAST(sum(clicks) OVER (PARTITION BY key) AS BIGINT) AS key_clicks FROM "
+    f"(SELECT {_NORMALIZED} AS key, query, count(*) AS clicks FROM query_clicks WHERE query IS NOT NULL GROUP BY ALL)"
+)
+
+EMPTY_KEY_QUERIES_SQL = (
+    f"SELECT query, count(*) AS clicks, count(query_time) AS timed FROM query_clicks "
+    f"WHERE query IS NOT NULL AND {_NORMALIZED} = '' GROUP BY query"
+)
+
+UNKNOWN_CATEGORY_CLICKS_SQL = (
+    "SELECT category, count(*) AS clicks, min(click_time) AS first_click, max(click_time) AS last_click "
+    "FROM query_clicks WHERE category NOT IN (SELECT category_code FROM categories) GROUP BY category"
+)
+
+NORMALIZED_QUERIES_SQL = f"SELECT click_id, query, {_NORMALIZED} AS key FROM query_clicks WHERE query IS NOT NULL"
+
+SEARCH_LOG_LINES_SQL = (
+    "SELECT source_file, line_no, line, line = "
+    "'user;sku;category;query;click_time;query_time;city;country;location;time_spent' AS is_header FROM search_log"
+)
+
+SEARCH_LOG_FIELDS_SQL = (
+    "SELECT source_file, line_no, p[4] AS raw_query, p[6] AS raw_time FROM "
+    "(SELECT source_file, line_no, string_split(line, ';') AS p FROM search_log) "
+    "WHERE len(p) >= 6 AND NOT list_contains(p[1:6], '')"
+)
+
+MALFORMED_LOG_LINES_SQL = (
+    "SELECT source_file, line_no, line, CASE WHEN len(p) < 6 THEN 'too_few_fields' ELSE 'empty_field' END AS reason "
+    "FROM (SELECT source_file, line_no, line, string_split(line, ';') AS p FROM search_log) "
+    "WHERE len(p) < 6 OR list_contains(p[1:6], '')"
+)
+
+REDELIVERED_LOG_LINES_SQL = (
+    "SELECT line, count(*) AS copies, min(source_file) AS first_file, max(source_file) AS last_file "
+    "FROM search_log WHERE line <> "
+    "'user;sku;category;query;click_time;query_time;city;country;location;time_spent' "
+    "AND regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]', '', 'g') <> '' GROUP BY line HAVING count(*) >= 2"
+)
+
 REFERENCE_SQL = {
     "search_trends": SEARCH_TRENDS_SQL,
     "click_search_events": CLICK_SEARCH_EVENTS_SQL,
@@ -141,4 +246,20 @@ REFERENCE_SQL = {
     "key_activity_summary": KEY_ACTIVITY_SUMMARY_SQL,
     "series_length_histogram": SERIES_LENGTH_HISTOGRAM_SQL,
     "gap_slopes": GAP_SLOPES_SQL,
+    "click_time_trends": CLICK_TIME_TRENDS_SQL,
+    "category_trends": CATEGORY_TRENDS_SQL,
+    "trend_slopes_min_support": TREND_SLOPES_MIN_SUPPORT_SQL,
+    "search_trends_distinct_clicks": SEARCH_TRENDS_DISTINCT_CLICKS_SQL,
+    "department_trends": DEPARTMENT_TRENDS_SQL,
+    "trend_slopes_in_range": TREND_SLOPES_IN_RANGE_SQL,
+    "daily_key_hits": DAILY_KEY_HITS_SQL,
+    "hot_search_keys": HOT_SEARCH_KEYS_SQL,
+    "query_surface_forms": QUERY_SURFACE_FORMS_SQL,
+    "empty_key_queries": EMPTY_KEY_QUERIES_SQL,
+    "unknown_category_clicks": UNKNOWN_CATEGORY_CLICKS_SQL,
+    "normalized_queries": NORMALIZED_QUERIES_SQL,
+    "search_log_lines": SEARCH_LOG_LINES_SQL,
+    "search_log_fields": SEARCH_LOG_FIELDS_SQL,
+    "malformed_log_lines": MALFORMED_LOG_LINES_SQL,
+    "redelivered_log_lines": REDELIVERED_LOG_LINES_SQL,
 }

@@ -27,6 +27,22 @@ JOBS = {
     "key_activity_summary": click_jobs.key_activity_summary,
     "series_length_histogram": click_jobs.series_length_histogram,
     "gap_slopes": click_jobs.gap_slopes,
+    "click_time_trends": click_jobs.click_time_trends,
+    "category_trends": click_jobs.category_trends,
+    "trend_slopes_min_support": click_jobs.trend_slopes_min_support,
+    "search_trends_distinct_clicks": click_jobs.search_trends_distinct_clicks,
+    "department_trends": click_jobs.department_trends,
+    "trend_slopes_in_range": click_jobs.trend_slopes_in_range,
+    "daily_key_hits": click_jobs.daily_key_hits,
+    "hot_search_keys": click_jobs.hot_search_keys,
+    "query_surface_forms": click_jobs.query_surface_forms,
+    "empty_key_queries": click_jobs.empty_key_queries,
+    "unknown_category_clicks": click_jobs.unknown_category_clicks,
+    "normalized_queries": click_jobs.normalized_queries,
+    "search_log_lines": log_jobs.search_log_lines,
+    "search_log_fields": log_jobs.search_log_fields,
+    "malformed_log_lines": log_jobs.malformed_log_lines,
+    "redelivered_log_lines": log_jobs.redelivered_log_lines,
 }
 
 
@@ -76,16 +92,38 @@ def test_log_partition_identities(spark, data_dir):
         assert sum(r.events for r in audit) == log_jobs.log_search_events(spark, folder).count()
 
 
-def test_search_log_fields_against_duckdb(spark, data_dir):
+def test_month_shift_equals_two_ranges(spark, data_dir):
     folder = _folders(data_dir)[0]
-    sql = f"""
-        SELECT source_file, line_no, p[4] AS raw_query, p[6] AS raw_time FROM (
-          SELECT source_file, line_no, string_split(line, ';') AS p FROM '{folder}/search_log.parquet')
-        WHERE len(p) >= 6 AND NOT list_contains(p[1:6], '')
-    """
-    want = sorted(duckdb.sql(sql).fetchall())
-    got = sorted(tuple(r) for r in log_jobs.search_log_fields(spark, folder).collect())
-    assert got == want
+    events = click_jobs._events(spark, folder)
+    march = {r.key: r.slope for r in click_jobs.slopes_in_range(events, click_jobs._ms("2026-03-01T00:00"), click_jobs._ms("2026-04-01T00:00")).collect()}
+    may = {r.key: r.slope for r in click_jobs.slopes_in_range(events, click_jobs._ms("2026-05-01T00:00"), click_jobs._ms("2026-06-01T00:00")).collect()}
+    got = {r.key: (r.march_slope, r.may_slope, r.shift) for r in click_jobs.trend_shift_between_months(spark, folder).collect()}
+    assert set(got) == set(march) | set(may)
+    for key, (a, b, shift) in got.items():
+        assert a == pytest.approx(march.get(key), rel=1e-9) if key in march else a is None
+        assert b == pytest.approx(may.get(key), rel=1e-9) if key in may else b is None
+        assert (shift is None) == (a is None or b is None)
+
+
+def test_weekly_slopes_equal_per_week_ranges(spark, data_dir):
+    import datetime as dt
+
+    folder = _folders(data_dir)[0]
+    weekly = click_jobs.weekly_trend_slopes(spark, folder).collect()
+    events = click_jobs._events(spark, folder)
+    weeks = sorted({r.week for r in weekly})[:3]
+    for week in weeks:
+        start = dt.datetime.combine(week, dt.time())
+        assert week.weekday() == 0
+        ranged = {
+            r.key: (r.n, r.slope)
+            for r in click_jobs.slopes_in_range(
+                events, click_jobs._ms(start.isoformat()), click_jobs._ms((start + dt.timedelta(days=7)).isoformat())
+            ).collect()
+        }
+        got = {r.key: (r.n, r.slope) for r in weekly if r.week == week}
+        assert set(got) == set(ranged)
+        assert all(got[k][0] == ranged[k][0] and got[k][1] == pytest.approx(ranged[k][1], rel=1e-9) for k in got)
 
 
 def test_approximations_within_bounds(spark, data_dir):
