@@ -2,7 +2,7 @@
 
 Gaps are taken between consecutive *events* (equal times are not merged,
 so repeated times give gaps of 0).  Both the gap rows and the gap slopes
-are derived from the ordered instants of ``series.ordered_instants``: an
+are derived from the ordered instants of ``series.ordered_events``: an
 instant with ``hits = c`` and ``events_before = E`` starts ``c - 1`` zero
 gaps at ``x = E .. E + c - 2`` and, unless it is the key's last instant,
 the gap to the next instant at ``x = E + c - 1``.  This keeps hot keys
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrends.operators.report import gap_explanations
-from searchtrends.operators.series import DEFAULT_BUCKET_MS, hits_per_instant, ordered_instants
+from searchtrends.operators.series import DEFAULT_BUCKET_MS, ordered_events
 
 
 def arrival_gaps(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One row per event with a following event of its key: ``key, x, gap_ms``."""
-    ordered = ordered_instants(hits_per_instant(events), bucket_ms)
+    ordered = ordered_events(events, bucket_ms)
     j = F.explode(F.sequence(F.lit(0).cast("long"), F.col("hits") - F.lit(1))).alias("j")
     expanded = ordered.select("key", "ts_ms", "hits", "events_before", "next_ts_ms", j)
     is_last_copy = F.col("j") == F.col("hits") - F.lit(1)
@@ -38,7 +38,7 @@ def gap_slopes(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFra
     Zero gaps add nothing to either sum, so only one term per instant is
     aggregated; sums are exact decimals and the division is done once.
     """
-    ordered = ordered_instants(hits_per_instant(events), bucket_ms)
+    ordered = ordered_events(events, bucket_ms)
     dec = "decimal(38,0)"
     gap = (F.col("next_ts_ms") - F.col("ts_ms")).cast(dec)
     x_last = (F.col("events_before") + F.col("hits") - F.lit(1)).cast(dec)

@@ -13,7 +13,7 @@ searched:
 Ordering a key's instants is the step that does not scale naively: a
 window over the whole key puts a hot key (one search string may hold a
 large share of all clicks) into a single task.  ``ordered_instants``
-therefore orders instants inside (key, time-bucket) groups, whose size is
+therefore orders instants inside (key, ten-minute bucket) groups, whose size is
 bounded by the bucket width in milliseconds however much data there is,
 and stitches the buckets together through a per-bucket summary table that
 holds one row per (key, bucket).
@@ -28,7 +28,7 @@ from searchtrends.functions.expressions import RATE_SCALE
 
 # Width of the time buckets that bound the size of one ordering task:
 # a (key, bucket) group holds at most this many distinct milliseconds.
-DEFAULT_BUCKET_MS = 3_600_000
+DEFAULT_BUCKET_MS = 600_000
 
 
 def hits_per_instant(events: DataFrame) -> DataFrame:
@@ -40,6 +40,26 @@ def hits_per_instant(events: DataFrame) -> DataFrame:
     return events.groupBy("key", "ts_ms").agg(F.count(F.lit(1)).alias("hits"))
 
 
+def _bucket(df: DataFrame, bucket_ms: int) -> DataFrame:
+    return df.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long"))
+
+
+def bucketed_instants(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Instants ``(key, bucket, ts_ms, hits)`` hash-partitioned on (key, bucket).
+
+    One shuffle of the events on (key, bucket) serves the per-instant count,
+    the ordering window and the bucket summary alike, so the plan moves the
+    full data once.  A (key, bucket) group holds at most ``bucket_ms``
+    distinct instants.
+    """
+    return (
+        _bucket(events.select("key", "ts_ms"), bucket_ms)
+        .repartition("key", "bucket")
+        .groupBy("key", "bucket", "ts_ms")
+        .agg(F.count(F.lit(1)).alias("hits"))
+    )
+
+
 def ordered_instants(instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Number each key's instants in time order and attach the next instant.
 
@@ -50,9 +70,12 @@ def ordered_instants(instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
     * ``next_ts_ms``, ``next_hits`` -- the key's next later instant, null
       for the last one.
     """
-    bucketed = instants.select(
-        "key", "ts_ms", "hits", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long").alias("bucket")
-    )
+    bucketed = _bucket(instants.select("key", "ts_ms", "hits"), bucket_ms).repartition("key", "bucket")
+    return _order_buckets(bucketed)
+
+
+def _order_buckets(bucketed: DataFrame) -> DataFrame:
+    """Ordering of instants already hash-partitioned on (key, bucket)."""
     in_bucket = Window.partitionBy("key", "bucket").orderBy("ts_ms")
     local = bucketed.select(
         "key",
@@ -77,8 +100,8 @@ def ordered_instants(instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
     across = Window.partitionBy("key").orderBy("bucket")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(
-        "key",
-        "bucket",
+        F.col("key").alias("o_key"),
+        F.col("bucket").alias("o_bucket"),
         F.coalesce(F.sum("n_instants").over(before), F.lit(0)).cast("long").alias("idx_offset"),
         F.coalesce(F.sum("n_hits").over(before), F.lit(0)).cast("long").alias("hits_offset"),
         F.lead("first_ts").over(across).alias("bucket_next_ts"),
@@ -86,9 +109,8 @@ def ordered_instants(instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
     )
 
     # Null-safe keys: the optimizer then infers no extra null filters on
-    # either side, both sides keep the same (key, ts_ms) subtree and the
+    # either side, so both sides keep the same partitioned subtree and the
     # events are scanned and shuffled once.
-    offsets = offsets.withColumnRenamed("key", "o_key").withColumnRenamed("bucket", "o_bucket")
     on = F.col("key").eqNullSafe(F.col("o_key")) & F.col("bucket").eqNullSafe(F.col("o_bucket"))
     return local.join(offsets, on, "inner").select(
         "key",
@@ -101,6 +123,11 @@ def ordered_instants(instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
     )
 
 
+def ordered_events(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """``ordered_instants`` straight from events, with a single shuffle of the events."""
+    return _order_buckets(bucketed_instants(events, bucket_ms))
+
+
 def adjacent_instants(instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Each instant paired with the next later instant of its key; a key's last instant starts no pair."""
     return (
@@ -123,7 +150,8 @@ def interval_rates(pairs: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
 
 def rate_points(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, scale: float = RATE_SCALE) -> DataFrame:
     """Events to points ``(key, x, y)``: x is the interval's index, y its rate."""
-    return points_from_instants(hits_per_instant(events), bucket_ms, scale)
+    pairs = ordered_events(events, bucket_ms).where(F.col("next_ts_ms").isNotNull())
+    return pairs.select("key", F.col("idx").alias("x"), rate_expr(scale).alias("y"))
 
 
 def points_from_instants(

@@ -121,10 +121,25 @@ def top_declining(slopes: DataFrame, k: int = 10) -> DataFrame:
 
 
 def ranked_trends(slopes: DataFrame, k: int = 10, min_points: int = 1) -> DataFrame:
-    """Both rankings stacked: ``direction, rank, key, n, slope``."""
-    kept = slopes.where(F.col("n") >= F.lit(min_points)) if min_points > 1 else slopes
-    cols = ["direction", "rank", "key", "n", "slope"]
-    return top_growing(kept, k).select(*cols).unionByName(top_declining(kept, k).select(*cols))
+    """Both rankings in one pass: ``direction, rank, key, n, slope``.
+
+    A row-number window per direction filtered to ``rank <= k`` is planned
+    with a partial group limit before the shuffle, so every task sends at
+    most k rows per direction and the slopes are computed once for both lists.
+    """
+    kept = slopes.where(F.col("slope") != 0)
+    if min_points > 1:
+        kept = kept.where(F.col("n") >= F.lit(min_points))
+    direction = direction_of()
+    # Ascending in this value puts the steepest trend of either direction first.
+    steepness = F.when(F.col("slope") < 0, F.col("slope")).otherwise(-F.col("slope"))
+    by_direction = Window.partitionBy("direction").orderBy(steepness.asc(), F.col("key").asc())
+    return (
+        kept.withColumn("direction", direction)
+        .withColumn("rank", F.row_number().over(by_direction))
+        .where(F.col("rank") <= F.lit(k))
+        .select("direction", "rank", "key", "n", "slope")
+    )
 
 
 def trend_ranking_full(slopes: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -57,14 +57,13 @@ def hits_per_instant(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjacent_instants(spark: SparkSession, folder: str) -> DataFrame:
     """Each instant with the next instant of its key."""
-    return series.adjacent_instants(series.hits_per_instant(_events(spark, folder))).select(
-        "key", "ts_ms", "hits", "next_ts_ms", "next_hits"
-    )
+    ordered = series.ordered_events(_events(spark, folder))
+    return ordered.where(F.col("next_ts_ms").isNotNull()).select("key", "ts_ms", "hits", "next_ts_ms", "next_hits")
 
 
 def interval_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The scaled search rate over each gap between adjacent instants."""
-    pairs = series.adjacent_instants(series.hits_per_instant(_events(spark, folder)))
+    pairs = series.ordered_events(_events(spark, folder)).where(F.col("next_ts_ms").isNotNull())
     return series.interval_rates(pairs).select("key", "ts_ms", "next_ts_ms", "y")
 
 
