@@ -31,6 +31,9 @@ LOG_FIELDS = [
 # optional 1-3 digit fraction; one or two digits for every part but the year.
 # The appended 'Z' pins the result to UTC whatever the session zone is.
 LOG_TIME_PATTERN = "yyyy-M-d'T'H:m[:s[.SSS]]X"
+# The same shape as a regular expression; the parser alone would also take
+# a lower-case t, a longer year or a zero-padded three-digit month.
+LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]{1,3})?)?\z"
 
 # Rates are scaled by this factor so that slopes stay readable numbers.
 RATE_SCALE = 1e9
@@ -63,7 +66,7 @@ def log_time_millis(col: Column | str) -> Column:
     """Epoch milliseconds of a raw log time, read as UTC; null when it does not parse."""
     c = F.col(col) if isinstance(col, str) else col
     parsed = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(LOG_TIME_PATTERN))
-    return F.unix_millis(parsed)
+    return F.when(c.rlike(LOG_TIME_SHAPE), F.unix_millis(parsed))
 
 
 def ntz_millis(col: Column | str) -> Column:

@@ -93,3 +93,45 @@ def test_period_beyond_bigint_is_null(spark):
     df = spark.createDataFrame([(1e-12,), (0.0,)], "slope double")
     rows = df.select(period_millis("slope").alias("p"), duration_text(period_millis("slope")).alias("t")).collect()
     assert [(r.p, r.t) for r in rows] == [(None, None), (None, None)]
+
+
+def _python_log_millis(text):
+    """Independent reading of a log time with the standard library, for comparison."""
+    import datetime as dt
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d{1,3}))?)?", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, se, fr = m.groups()
+    try:
+        t = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(se or 0), tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+    return int(t.timestamp()) * 1000 + int((fr or "0").ljust(3, "0"))
+
+
+def test_log_time_against_standard_library(spark):
+    import random
+
+    rng = random.Random(42)
+    pieces = {
+        "year": ["2026", "1969", "2011", "999", "20260"],
+        "month": ["3", "03", "12", "13", "0", "003"],
+        "day": ["7", "07", "29", "30", "31", "32"],
+        "sep": ["T", "T", "T", " ", "t"],
+        "hour": ["9", "09", "23", "24"],
+        "minute": ["5", "05", "59", "60"],
+        "second": ["", ":1", ":01", ":59", ":60"],
+        "frac": ["", ".9", ".99", ".999", ".1234", "."],
+        "tail": ["", "", "", "Z", "+01:00", "\r"],
+    }
+    texts = set()
+    for _ in range(400):
+        p = {k: rng.choice(v) for k, v in pieces.items()}
+        frac = p["frac"] if p["second"] else ""
+        texts.add(f"{p['year']}-{p['month']}-{p['day']}{p['sep']}{p['hour']}:{p['minute']}{p['second']}{frac}{p['tail']}")
+    df = spark.createDataFrame([(t,) for t in sorted(texts)], "t string")
+    got = {r.t: r.ms for r in df.select("t", log_time_millis("t").alias("ms")).collect()}
+    mismatched = {t: (got[t], _python_log_millis(t)) for t in texts if got[t] != _python_log_millis(t)}
+    assert not mismatched
