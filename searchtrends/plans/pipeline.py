@@ -10,20 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrends.operators.series import DEFAULT_BUCKET_MS, rate_points
-from searchtrends.operators.trend import ranked_trends, trend_slopes
+from searchtrends.operators.moments import slopes_from_events
+from searchtrends.operators.series import DEFAULT_BUCKET_MS
+from searchtrends.operators.trend import ranked_trends
 
 
 def slopes_of(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Events ``(key, ts_ms)`` to one slope per key with at least one rate point."""
-    return trend_slopes(rate_points(events.select("key", "ts_ms"), bucket_ms))
+    """Events ``(key, ts_ms)`` to one slope per key with at least one rate point.
+
+    Computed from per-(key, bucket) regression moments, so the plan
+    shuffles the events once and then only the bucket table.
+    """
+    return slopes_from_events(events.select("key", "ts_ms"), bucket_ms)
 
 
 def search_trends(events: DataFrame, k: int = 10, min_points: int = 1, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """The ten fastest growing and ten fastest declining keys of an event table.
 
-    Plan: partial count per (key, ms) -> ordering inside (key, hour)
-    buckets -> grouped regression per key -> two bounded top-k selections.
+    Plan: one shuffle of the events on (key, bucket) -> per-bucket moments
+    -> merge per key -> both rankings with a partial group limit.
     """
     return ranked_trends(slopes_of(events, bucket_ms), k, min_points)
 

@@ -152,3 +152,22 @@ def test_query_timelines_keep_duplicates(spark):
     assert got["tom tom"] == [1314792635495] * 3
     assert got["hp touchpad"] == sorted(t for k, t in GOLDEN if k == "hp touchpad")
     assert sum(len(v) for v in got.values()) == len(GOLDEN)
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 3, 50, 600_000])
+def test_bucket_moments_agree_with_grouped_regression(spark, bucket_ms):
+    from searchtrends.operators.moments import slopes_from_events
+
+    rng = random.Random(17 + bucket_ms)
+    rows = []
+    for key, n in [("hot", 500), ("mid", 60), ("two", 2), ("one", 1), ("flat", 0)]:
+        rows += [(key, rng.randrange(0, 2_000)) for _ in range(n)]
+    rows += [("flat", t) for t in [0, 3, 10, 13]]
+    events = events_df(spark, rows)
+    by_moments = {r.key: (r.n, r.slope) for r in slopes_from_events(events, bucket_ms).collect()}
+    by_regression = {r.key: (r.n, r.slope) for r in trend.trend_slopes(series.rate_points(events, bucket_ms)).collect()}
+    assert set(by_moments) == set(by_regression)
+    for key, (n, slope) in by_regression.items():
+        assert by_moments[key][0] == n
+        assert by_moments[key][1] == pytest.approx(slope, rel=1e-9, abs=1e-9)
+    assert by_moments["flat"] == (3, 0.0)
