@@ -10,7 +10,7 @@ done in the checkpoint, so a restart resumes where it stopped.
   rankings can be read at any time;
 * ``start_click_dedup``     -- drops redelivered click copies with a watermark;
 * ``start_daily_hits``      -- daily counts split into on-time and late rows;
-* ``refresh_trends_by_day`` -- batch refresh of stored events and slopes per landing day.
+* ``refresh_trends_by_day`` -- batch refresh of stored events, bucket moments and slopes per landing day.
 
 Outputs written by ``foreachBatch`` go through ``batches.write_batch``,
 which makes a retried batch replace its own earlier attempt.
@@ -25,7 +25,8 @@ from pyspark.sql.utils import AnalysisException
 
 from searchtrends.functions.expressions import MS_PER_DAY, ntz_millis
 from searchtrends.operators.activity import day_of
-from searchtrends.operators.series import hits_per_instant, points_from_instants, rate_points
+from searchtrends.operators.moments import BUCKET_STATS_SCHEMA, bucket_stats, slopes_from_bucket_stats
+from searchtrends.operators.series import DEFAULT_BUCKET_MS, bucketed_instants, hits_per_instant, points_from_instants
 from searchtrends.operators.trend import ranked_trends, trend_slopes
 from searchtrends.sources import search_log as sl
 from searchtrends.sources.clicks import click_search_events
@@ -38,6 +39,8 @@ HITS_SCHEMA = "key string, ts_ms bigint, hits bigint"
 SLOPE_UPDATES_SCHEMA = "key string, n bigint, slope double, batch_id bigint"
 DAILY_SCHEMA = "key string, day date, hits bigint, late bigint"
 LATE_SCHEMA = "click_id bigint, key string, ts_ms bigint, day date, ingested_at timestamp_ntz"
+STORED_EVENTS_SCHEMA = EVENTS_SCHEMA + ", event_day string, landing_day string"
+SLOPES_SCHEMA = "key string, n bigint, slope double"
 
 
 def read_landed(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -217,58 +220,126 @@ def daily_hits(spark: SparkSession, out_root: str, closed_before: str | None = N
 # ---------------------------------------------------------------- incremental refresh by landing day
 
 
-def refresh_trends_by_day(log: DataFrame, state_root: str) -> list[str]:
+def refresh_trends_by_day(log: DataFrame, state_root: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> list[str]:
     """Fold landed log lines into stored events and slopes, one landing day at a time.
 
-    Days already in ``<state_root>/events`` are skipped, so a rerun or a
-    restart after a stop only processes new days.  For each new day its
-    events are written to their own partition, the keys it touched are
-    refitted over all their stored events, and the slopes table is written
-    as a new version: untouched keys keep their rows, touched keys are
-    updated or inserted, none are deleted.  Returns the days processed.
+    State under ``state_root``:
+
+    * ``events/event_day=E/landing_day=L`` -- the events of every processed
+      landing day, laid out by the calendar day of the event so that late
+      events are found by partition pruning;
+    * ``bucket_stats/event_day=E/v=L`` -- per-(key, bucket) regression
+      moments (``operators.moments``); a landing day writes a new version
+      only for the event days it touched;
+    * ``slopes/version=L`` -- one row per key; untouched keys keep their
+      rows, touched keys are updated or inserted, none are deleted;
+    * ``done/landing_day=L`` -- written last, so a stop in the middle of a
+      day makes the next run redo that day.  Each step is idempotent.
+
+    Work per landing day is proportional to that day's events, the events
+    of the buckets it touched and the bucket rows of the keys it touched;
+    nothing is refitted from the whole history.  Returns the days processed.
     """
+    if MS_PER_DAY % bucket_ms:
+        # Bucket statistics are stored by event day, so no bucket may straddle midnight.
+        raise ValueError(f"bucket_ms must divide a day ({MS_PER_DAY} ms), got {bucket_ms}")
     spark = log.sparkSession
     root = state_root.rstrip("/")
     landed = log.withColumn("landing_day", F.to_date("landed_at"))
-    # The list of landing days is one small row per calendar day.
+    # One small row per calendar day.
     days = sorted(r["landing_day"].isoformat() for r in landed.select("landing_day").distinct().collect())
-    done = set(_listed_days(spark, f"{root}/events"))
+    done = set(_listed_values(spark, f"{root}/done", "landing_day"))
     processed = []
     for day in days:
         if day in done:
             continue
-        day_lines = landed.where(F.col("landing_day") == F.lit(day).cast("date")).drop("landing_day")
-        sl.log_search_events(day_lines).write.mode("overwrite").parquet(f"{root}/events/landing_day={day}")
-        events = spark.read.schema(EVENTS_SCHEMA).parquet(f"{root}/events")
-        touched = spark.read.schema(EVENTS_SCHEMA).parquet(f"{root}/events/landing_day={day}").select("key").distinct()
-        refit = trend_slopes(rate_points(events.join(touched, "key", "left_semi").select("key", "ts_ms")))
-        previous = current_day_slopes(spark, root)
-        merged = previous.join(touched, "key", "left_anti").unionByName(refit)
-        merged.write.mode("overwrite").parquet(f"{root}/slopes/version={day}")
+        _refresh_one_day(spark, landed, day, root, bucket_ms)
+        spark.createDataFrame([(day,)], "landing_day string").write.mode("overwrite").parquet(
+            f"{root}/done/landing_day={day}"
+        )
         processed.append(day)
     return processed
 
 
-def _listed_days(spark: SparkSession, path: str) -> list[str]:
-    return [n.split("=", 1)[1] for n in _listed_names(spark, path) if n.startswith("landing_day=")]
+def _refresh_one_day(spark: SparkSession, landed: DataFrame, day: str, root: str, bucket_ms: int) -> None:
+    day_lines = landed.where(F.col("landing_day") == F.lit(day).cast("date")).drop("landing_day")
+    (
+        sl.log_search_events(day_lines)
+        .withColumn("event_day", day_of().cast("string"))
+        .withColumn("landing_day", F.lit(day))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_day", "landing_day")
+        .parquet(f"{root}/events")
+    )
+    stored = spark.read.schema(STORED_EVENTS_SCHEMA).parquet(f"{root}/events")
+    today = stored.where(F.col("landing_day") == F.lit(day))
+    # The calendar days this landing day touched: a handful, bounded by how late data may land.
+    event_days = sorted(r["event_day"] for r in today.select("event_day").distinct().collect())
+    if event_days:
+        bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long").alias("bucket")
+        touched = today.select("key", bucket).distinct()
+        affected = stored.where(F.col("event_day").isin(event_days)).select("key", "ts_ms")
+        recomputed = bucket_stats(bucketed_instants(affected, bucket_ms).join(touched, ["key", "bucket"], "left_semi"))
+        kept = _latest_stats(spark, root, before=day, event_days=event_days).join(touched, ["key", "bucket"], "left_anti")
+        (
+            kept.unionByName(recomputed)
+            .withColumn("event_day", _bucket_day(bucket_ms))
+            .write.mode("overwrite")
+            .partitionBy("event_day")
+            .parquet(f"{root}/bucket_stats/v={day}")
+        )
+    touched_keys = today.select("key").distinct()
+    stats = _latest_stats(spark, root, before=None, event_days=None)
+    refit = slopes_from_bucket_stats(stats.join(touched_keys, "key", "left_semi"))
+    (
+        _slopes_version(spark, root, before=day)
+        .join(touched_keys, "key", "left_anti")
+        .unionByName(refit)
+        .write.mode("overwrite")
+        .parquet(f"{root}/slopes/version={day}")
+    )
+
+
+def _bucket_day(bucket_ms: int):
+    start_ms = F.col("bucket") * F.lit(bucket_ms)
+    return F.date_from_unix_date(F.floor(start_ms / F.lit(MS_PER_DAY)).cast("int")).cast("string")
+
+
+def _latest_stats(spark: SparkSession, root: str, before: str | None, event_days: list[str] | None) -> DataFrame:
+    """Newest version of the bucket statistics of each event day (versions before ``before`` only)."""
+    latest: dict[str, str] = {}
+    for version in _listed_values(spark, f"{root}/bucket_stats", "v"):
+        if before is not None and version >= before:
+            continue
+        for event_day in _listed_values(spark, f"{root}/bucket_stats/v={version}", "event_day"):
+            if (event_days is None or event_day in event_days) and version > latest.get(event_day, ""):
+                latest[event_day] = version
+    paths = [f"{root}/bucket_stats/v={v}/event_day={d}" for d, v in sorted(latest.items())]
+    if not paths:
+        return spark.createDataFrame([], BUCKET_STATS_SCHEMA)
+    return spark.read.schema(BUCKET_STATS_SCHEMA).parquet(*paths)
+
+
+def _slopes_version(spark: SparkSession, root: str, before: str | None) -> DataFrame:
+    versions = [v for v in _listed_values(spark, f"{root}/slopes", "version") if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], SLOPES_SCHEMA)
+    return spark.read.schema(SLOPES_SCHEMA).parquet(f"{root}/slopes/version={max(versions)}")
 
 
 def current_day_slopes(spark: SparkSession, state_root: str) -> DataFrame:
     """The latest version of the slopes table kept by ``refresh_trends_by_day``."""
-    versions = sorted(
-        n.split("=", 1)[1]
-        for n in _listed_names(spark, f"{state_root.rstrip('/')}/slopes")
-        if n.startswith("version=")
-    )
-    if not versions:
-        return spark.createDataFrame([], "key string, n bigint, slope double")
-    return spark.read.parquet(f"{state_root.rstrip('/')}/slopes/version={versions[-1]}")
+    return _slopes_version(spark, state_root.rstrip("/"), before=None)
 
 
-def _listed_names(spark: SparkSession, path: str) -> list[str]:
+def _listed_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly under ``path`` (none when it does not exist)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)]
+    prefix = column + "="
+    names = [st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]

@@ -122,6 +122,11 @@ def test_log_ingest_and_daily_refresh_equal_batch(spark, scratch):
     ]
     assert jobs.refresh_trends_by_day(log, state) == ["2026-03-05"]
     assert jobs.refresh_trends_by_day(log, state) == []
+    # Redoing a finished day, as after a stop before its marker was written, changes nothing.
+    landed = log.withColumn("landing_day", F.to_date("landed_at"))
+    before = sorted(tuple(r) for r in jobs.current_day_slopes(spark, state).collect())
+    jobs._refresh_one_day(spark, landed, "2026-03-05", state, 600_000)
+    assert sorted(tuple(r) for r in jobs.current_day_slopes(spark, state).collect()) == before
     want = sorted(tuple(r) for r in slopes_of(sl.log_search_events(log)).collect())
     got = sorted(tuple(r) for r in jobs.current_day_slopes(spark, state).collect())
     # Partial sums of the regression merge in task order, so the last bits may differ.
