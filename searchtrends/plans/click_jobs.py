@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from searchtrends.operators import activity, gaps, report, series, trend
 from searchtrends.operators.activity import day_of
 from searchtrends.plans.pipeline import search_trends as _rank_events
-from searchtrends.plans.pipeline import slopes_in_range, slopes_of, slopes_per_period
+from searchtrends.plans.pipeline import slopes_in_range, slopes_of, slopes_per_group, slopes_per_period
 from searchtrends.sources.clicks import (
     click_search_events,
     distinct_clicks,
@@ -199,6 +199,32 @@ def department_trends(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trend_slopes_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Slope per (key, country), to see whether a trend is regional or everywhere.
+
+    Each country's clicks form their own series of the key; the pair is one
+    series key, so a key that is hot in one country is split by the same
+    time buckets as any other series.
+    """
+    events = click_search_events(_clicks(spark, folder), extra=("country",))
+    return slopes_per_group(events, "country").select("key", "country", "n", "slope")
+
+
+def category_key_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Slope per (department, key), to see which searches drive a department's trend.
+
+    Clicks are joined to the category list on their category code (unknown
+    codes drop out, as in ``department_trends``); the join leaves the choice
+    of broadcast or shuffle to the optimizer, which sizes the category list.
+    """
+    cats = read_table(spark, folder, "categories").select(
+        F.col("category_code").alias("category"), "department"
+    )
+    joined = _clicks(spark, folder).select("category", "query", "query_time").join(cats, "category", "inner")
+    events = click_search_events(joined, extra=("department",))
+    return slopes_per_group(events, "department").select("department", "key", "n", "slope")
+
+
 def sampled_search_trends(spark: SparkSession, folder: str, fraction: float = 0.25, seed: int = 7, k: int = 10):
     """A fast preview of the rankings from a random sample of clicks."""
     clicks = _clicks(spark, folder).sample(fraction=fraction, seed=seed)

@@ -39,13 +39,19 @@ def slopes_in_range(events: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     return slopes_of(kept)
 
 
-def slopes_per_period(events: DataFrame, period_col: str) -> DataFrame:
-    """Slopes of each (key, period) on its own; points never span two periods.
+def slopes_per_group(events: DataFrame, group_col: str) -> DataFrame:
+    """Slopes of each (key, group) on its own; points never span two groups.
 
     The pair is carried as one struct key through the series operators, so
-    the same skew-safe ordering applies.
+    the same skew-safe ordering applies.  The group is a period (week,
+    month) or a slice of the data such as a country or a department.
     """
-    composite = events.select(F.struct("key", period_col).alias("key"), "ts_ms")
+    composite = events.select(F.struct("key", group_col).alias("key"), "ts_ms")
     return slopes_of(composite).select(
-        F.col("key.key").alias("key"), F.col(f"key.{period_col}").alias(period_col), "n", "slope"
+        F.col("key.key").alias("key"), F.col(f"key.{group_col}").alias(group_col), "n", "slope"
     )
+
+
+def slopes_per_period(events: DataFrame, period_col: str) -> DataFrame:
+    """Slopes of each (key, period) on its own; points never span two periods."""
+    return slopes_per_group(events, period_col)

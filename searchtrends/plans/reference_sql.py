@@ -175,6 +175,21 @@ TREND_SLOPES_IN_RANGE_SQL = _with(
     _SERIES,
 ) + "SELECT key, n, slope FROM slopes"
 
+TREND_SLOPES_BY_COUNTRY_SQL = _with(
+    _events("{'key': " + _NORMALIZED + ", 'country': country}", "query_time", "query IS NOT NULL AND query_time IS NOT NULL"),
+    _SERIES,
+) + "SELECT key.key AS key, key.country AS country, n, slope FROM slopes"
+
+CATEGORY_KEY_TRENDS_SQL = _with(
+    _events(
+        "{'key': " + _NORMALIZED + ", 'department': department}",
+        "query_time",
+        "query IS NOT NULL AND query_time IS NOT NULL",
+        "query_clicks JOIN categories ON category = category_code",
+    ),
+    _SERIES,
+) + "SELECT key.department AS department, key.key AS key, n, slope FROM slopes"
+
 DAILY_KEY_HITS_SQL = _with(_CLICK_EVENTS) + (
     "SELECT key, CAST(to_timestamp(ts_ms / 1000) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS hits, "
     "count(DISTINCT ts_ms) AS instants FROM events GROUP BY ALL"
@@ -252,6 +267,8 @@ REFERENCE_SQL = {
     "search_trends_distinct_clicks": SEARCH_TRENDS_DISTINCT_CLICKS_SQL,
     "department_trends": DEPARTMENT_TRENDS_SQL,
     "trend_slopes_in_range": TREND_SLOPES_IN_RANGE_SQL,
+    "trend_slopes_by_country": TREND_SLOPES_BY_COUNTRY_SQL,
+    "category_key_trends": CATEGORY_KEY_TRENDS_SQL,
     "daily_key_hits": DAILY_KEY_HITS_SQL,
     "hot_search_keys": HOT_SEARCH_KEYS_SQL,
     "query_surface_forms": QUERY_SURFACE_FORMS_SQL,

@@ -33,6 +33,8 @@ JOBS = {
     "search_trends_distinct_clicks": click_jobs.search_trends_distinct_clicks,
     "department_trends": click_jobs.department_trends,
     "trend_slopes_in_range": click_jobs.trend_slopes_in_range,
+    "trend_slopes_by_country": click_jobs.trend_slopes_by_country,
+    "category_key_trends": click_jobs.category_key_trends,
     "daily_key_hits": click_jobs.daily_key_hits,
     "hot_search_keys": click_jobs.hot_search_keys,
     "query_surface_forms": click_jobs.query_surface_forms,
