@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchtrends.sources.staging import stage
+
 # A fitted slope this small against the mean rate is rounding noise of a
 # series whose exact slope is 0 (for example a symmetric series).
 ZERO_TOLERANCE = 1e-12
@@ -150,6 +152,11 @@ def trend_ranking_full(slopes: DataFrame, partitions: int | None = None) -> Data
     ranking order, numbered inside each partition, and shifted by the row
     counts of the earlier partitions.  That offset table has one row per
     partition, so broadcasting it is bounded by the partition count.
+
+    The range bounds come from a sample, so two executions of the range
+    exchange may split the rows differently.  The numbered rows are
+    therefore written once to the shared checkpoint folder, and both the
+    offset table and the numbering read that one written table.
     """
     spark = slopes.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -171,8 +178,16 @@ def trend_ranking_full(slopes: DataFrame, partitions: int | None = None) -> Data
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    ordered = ordered.select(
-        "*", (F.col("row_id") - F.shiftleft(F.col("part").cast("long"), 33)).alias("local_pos")
+    ordered = stage(
+        ordered.select(
+            "key",
+            "n",
+            "slope",
+            "dir_ord",
+            "part",
+            (F.col("row_id") - F.shiftleft(F.col("part").cast("long"), 33)).alias("local_pos"),
+        ),
+        "full-ranking",
     )
     counts = ordered.groupBy("part").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.when(F.col("dir_ord") == 0, 1).otherwise(0)).alias("declining")

@@ -10,8 +10,6 @@ folders (one directory listing, no driver-side loop over data).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -29,13 +27,3 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A folder for intermediate tables under the cluster's shared checkpoint folder.
-
-    The folder is named by ``spark.checkpoint.dir``; there is no local
-    fallback, because executors on other machines must see it too.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
-    return os.path.join(root, name)
