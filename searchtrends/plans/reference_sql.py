@@ -190,6 +190,40 @@ CATEGORY_KEY_TRENDS_SQL = _with(
     _SERIES,
 ) + "SELECT key.department AS department, key.key AS key, n, slope FROM slopes"
 
+FITTABLE_KEYS_SQL = _with(_CLICK_EVENTS, _SERIES) + "SELECT key, sum_y, n FROM fits WHERE n >= 2"
+
+CENTERED_POINTS_SQL = _with(_CLICK_EVENTS, _SERIES) + (
+    "SELECT key, x, y, x - (n - 1) / 2 AS dx, y - sum_y / n AS dy FROM points JOIN fits USING (key)"
+)
+
+ARRIVAL_GAPS_SQL = _with(_CLICK_EVENTS) + (
+    "SELECT * FROM (SELECT key, row_number() OVER (PARTITION BY key ORDER BY ts_ms) - 1 AS x, "
+    "lead(ts_ms) OVER (PARTITION BY key ORDER BY ts_ms) - ts_ms AS gap_ms FROM events) WHERE gap_ms IS NOT NULL"
+)
+
+WEEKLY_TREND_SLOPES_SQL = _with(
+    _events(
+        "{'key': " + _NORMALIZED + ", 'week': CAST(date_trunc('week', query_time) AS DATE)}",
+        "query_time",
+        "query IS NOT NULL AND query_time IS NOT NULL",
+    ),
+    _SERIES,
+) + "SELECT key.key AS key, key.week AS week, n, slope FROM slopes"
+
+TREND_SHIFT_BETWEEN_MONTHS_SQL = _with(
+    _events(
+        "{'key': " + _NORMALIZED + ", 'month': CASE WHEN month(query_time) = 3 THEN 'march' ELSE 'may' END}",
+        "query_time",
+        "query IS NOT NULL AND ((query_time >= TIMESTAMP '2026-03-01' AND query_time < TIMESTAMP '2026-04-01') "
+        "OR (query_time >= TIMESTAMP '2026-05-01' AND query_time < TIMESTAMP '2026-06-01'))",
+    ),
+    _SERIES,
+) + (
+    "SELECT key, march_slope, may_slope, may_slope - march_slope AS shift FROM ("
+    "SELECT key.key AS key, max(CASE WHEN key.month = 'march' THEN slope END) AS march_slope, "
+    "max(CASE WHEN key.month = 'may' THEN slope END) AS may_slope FROM slopes GROUP BY key.key)"
+)
+
 DAILY_KEY_HITS_SQL = _with(_CLICK_EVENTS) + (
     "SELECT key, CAST(to_timestamp(ts_ms / 1000) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS hits, "
     "count(DISTINCT ts_ms) AS instants FROM events GROUP BY ALL"
@@ -270,6 +304,11 @@ REFERENCE_SQL = {
     "trend_slopes_by_country": TREND_SLOPES_BY_COUNTRY_SQL,
     "category_key_trends": CATEGORY_KEY_TRENDS_SQL,
     "daily_key_hits": DAILY_KEY_HITS_SQL,
+    "fittable_keys": FITTABLE_KEYS_SQL,
+    "centered_points": CENTERED_POINTS_SQL,
+    "arrival_gaps": ARRIVAL_GAPS_SQL,
+    "weekly_trend_slopes": WEEKLY_TREND_SLOPES_SQL,
+    "trend_shift_between_months": TREND_SHIFT_BETWEEN_MONTHS_SQL,
     "hot_search_keys": HOT_SEARCH_KEYS_SQL,
     "query_surface_forms": QUERY_SURFACE_FORMS_SQL,
     "empty_key_queries": EMPTY_KEY_QUERIES_SQL,
