@@ -224,6 +224,32 @@ TREND_SHIFT_BETWEEN_MONTHS_SQL = _with(
     "max(CASE WHEN key.month = 'may' THEN slope END) AS may_slope FROM slopes GROUP BY key.key)"
 )
 
+# Whole ms for the rate to change by one, and that in days, hours and minutes.
+# Not in REFERENCE_SQL: truncating 1e9 / |slope| to whole ms turns the last
+# bits of a nearly flat slope into a 1 ms difference, so the tests compare
+# these statements with a tolerance instead of exactly.
+_PERIODS = r"""
+periods AS (
+  SELECT key, slope, period_ms,
+         CASE WHEN period_ms IS NOT NULL THEN
+              (CASE WHEN period_ms // 86400000 > 0 THEN (period_ms // 86400000) || ' days, ' ELSE '' END)
+           || (CASE WHEN period_ms % 86400000 // 3600000 > 0 THEN (period_ms % 86400000 // 3600000) || ' hours and ' ELSE '' END)
+           || (CASE WHEN period_ms % 3600000 // 60000 > 0 THEN (period_ms % 3600000 // 60000) || ' minutes ' ELSE '' END)
+         END AS period_text
+  FROM (SELECT key, slope,
+               CASE WHEN 1e9 / abs(slope) < 9223372036854775808.0 THEN CAST(floor(1e9 / abs(slope)) AS BIGINT) END AS period_ms
+        FROM slopes WHERE slope <> 0)
+)"""
+
+TREND_PERIODS_SQL = _with(_CLICK_EVENTS, _SERIES, _PERIODS) + "SELECT key, slope, period_ms, period_text FROM periods"
+
+EXPLAIN_TRENDS_SQL = _with(_CLICK_EVENTS, _SERIES, _PERIODS) + (
+    "SELECT key, slope, slope / 1e9 AS change, direction, "
+    "'The average number of users per millisecond that search for \"' || key || '\"appears to be ' || direction "
+    "|| ' by 1 every ' || period_text AS explanation "
+    "FROM (SELECT *, CASE WHEN slope < 0 THEN 'declining' ELSE 'increasing' END AS direction FROM periods)"
+)
+
 DAILY_KEY_HITS_SQL = _with(_CLICK_EVENTS) + (
     "SELECT key, CAST(to_timestamp(ts_ms / 1000) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS hits, "
     "count(DISTINCT ts_ms) AS instants FROM events GROUP BY ALL"

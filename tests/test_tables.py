@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from searchtrends.plans import click_jobs, log_jobs
-from searchtrends.plans.reference_sql import REFERENCE_SQL
+from searchtrends.plans.reference_sql import EXPLAIN_TRENDS_SQL, REFERENCE_SQL, TREND_PERIODS_SQL
 
 JOBS = {
     "search_trends": click_jobs.search_trends,
@@ -164,3 +164,34 @@ def test_rate_quantiles_are_ranked_values(spark, data_dir):
             target = math.ceil(q * r.n)
             ranks = [i + 1 for i, y in enumerate(vals) if y == v]
             assert any(abs(rank - target) <= 0.01 * r.n + 1 for rank in ranks)
+
+
+def _views(folder):
+    con = duckdb.connect()
+    for table in ("query_clicks", "search_log", "categories"):
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [(click_jobs.trend_periods, TREND_PERIODS_SQL), (click_jobs.explain_trends, EXPLAIN_TRENDS_SQL)],
+)
+def test_periods_and_explanations_match_reference_sql(spark, data_dir, job, statement):
+    for folder in _folders(data_dir):
+        want = {r[0]: r for r in _views(folder).sql(statement).fetchall()}
+        got = {r[0]: tuple(r) for r in job(spark, folder).collect()}
+        assert set(got) == set(want)
+        periods = {r[0]: r[2] for r in _views(folder).sql(TREND_PERIODS_SQL).fetchall()}
+        spark_periods = {r.key: r.period_ms for r in click_jobs.trend_periods(spark, folder).collect()}
+        for key, row in got.items():
+            ref = want[key]
+            assert row[1] == pytest.approx(ref[1], rel=1e-9)
+            a, b = spark_periods[key], periods[key]
+            if a is None or b is None:
+                assert a == b
+            else:
+                # A nearly flat slope may move the truncated period by one ms.
+                assert abs(a - b) <= 1
+            if a == b:
+                assert _close(row[2:], ref[2:]), (key, row, ref)
