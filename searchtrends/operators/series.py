@@ -44,19 +44,27 @@ def _bucket(df: DataFrame, bucket_ms: int) -> DataFrame:
     return df.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long"))
 
 
-def bucketed_instants(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def bucketed_instants(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, combine: bool = True) -> DataFrame:
     """Instants ``(key, bucket, ts_ms, hits)`` hash-partitioned on (key, bucket).
 
-    One shuffle of the events on (key, bucket) serves the per-instant count,
-    the ordering window and the bucket summary alike, so the plan moves the
-    full data once.  A (key, bucket) group holds at most ``bucket_ms``
-    distinct instants.
+    A (key, bucket) group holds at most ``bucket_ms`` distinct instants.
+
+    With ``combine`` (the default) events are first counted per (key,
+    bucket, ts_ms) with a partial aggregation before their shuffle, and
+    only the counted instants are then shuffled on (key, bucket).  A hot
+    key searched many times in the same millisecond therefore ships one
+    row per millisecond and map task, not one row per event, and no
+    (key, bucket) task receives more than its distinct instants.  Without
+    it the raw events are shuffled once on (key, bucket) and counted
+    there: one shuffle instead of two, cheaper only when instants are
+    rarely repeated.
     """
-    return (
-        _bucket(events.select("key", "ts_ms"), bucket_ms)
-        .repartition("key", "bucket")
-        .groupBy("key", "bucket", "ts_ms")
-        .agg(F.count(F.lit(1)).alias("hits"))
+    bucketed = _bucket(events.select("key", "ts_ms"), bucket_ms)
+    if combine:
+        counted = bucketed.groupBy("key", "bucket", "ts_ms").agg(F.count(F.lit(1)).alias("hits"))
+        return counted.repartition("key", "bucket")
+    return bucketed.repartition("key", "bucket").groupBy("key", "bucket", "ts_ms").agg(
+        F.count(F.lit(1)).alias("hits")
     )
 
 
@@ -124,7 +132,7 @@ def _order_buckets(bucketed: DataFrame) -> DataFrame:
 
 
 def ordered_events(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """``ordered_instants`` straight from events, with a single shuffle of the events."""
+    """``ordered_instants`` straight from events, counted map-side before the shuffle."""
     return _order_buckets(bucketed_instants(events, bucket_ms))
 
 
