@@ -12,24 +12,40 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _shared_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A folder for intermediate tables under the cluster's shared checkpoint folder.
 
     The folder is named by ``spark.checkpoint.dir``; there is no local
     fallback, because executors on other machines must see it too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = _shared_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
     return os.path.join(root, name)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet to a fresh scratch folder and read it back."""
+    """Compute ``df`` once and return a DataFrame that every reader sees identically.
+
+    With a shared checkpoint folder the rows are written there as Parquet
+    and read back.  Without one they are persisted in Spark's own storage
+    (memory, spilling to disk) and materialized once; a lost partition is
+    then recomputed from the same shuffle dependency, so it comes back
+    with the same rows.
+    """
     spark = df.sparkSession
-    path = scratch_folder(spark, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    if _shared_root(spark):
+        path = scratch_folder(spark, f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

@@ -47,3 +47,15 @@ def test_full_ranking_head_equals_top_lists(spark):
     full = trend.trend_ranking_full(s).where(F.col("rank") <= 10).collect()
     top = trend.ranked_trends(s, 10).collect()
     assert sorted((r.direction, r["rank"], r.key) for r in full) == sorted((r.direction, r["rank"], r.key) for r in top)
+
+
+def test_full_ranking_without_a_shared_folder(spark, monkeypatch):
+    from searchtrends.sources import staging
+
+    rng = random.Random(5)
+    rows = [(f"k{i:04d}", 3, rng.choice([0.0, round(rng.uniform(-5, 5), 2)])) for i in range(500)]
+    written = {(r.direction, r["rank"], r.key) for r in trend.trend_ranking_full(slopes_df(spark, rows), partitions=5).collect()}
+    monkeypatch.setattr(staging, "_shared_root", lambda session: None)
+    persisted = {(r.direction, r["rank"], r.key) for r in trend.trend_ranking_full(slopes_df(spark, rows), partitions=5).collect()}
+    assert persisted == written
+    assert len(written) == sum(1 for r in rows if r[2] != 0)
