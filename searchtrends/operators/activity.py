@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrends.functions.expressions import MS_PER_DAY, normalize_key
-from searchtrends.operators.series import hits_per_instant
+from searchtrends.operators.series import DEFAULT_BUCKET_MS, hits_per_instant
 
 
 def key_activity_summary(events: DataFrame) -> DataFrame:
@@ -162,8 +162,6 @@ def ordering_task_load(events: DataFrame, bucket_ms: int | None = None) -> DataF
     The series operators order a key's instants inside time buckets; this
     shows how large those groups get, to choose the bucket width.
     """
-    from searchtrends.operators.series import DEFAULT_BUCKET_MS
-
     width = bucket_ms or DEFAULT_BUCKET_MS
     per_bucket = (
         hits_per_instant(events)
