@@ -29,10 +29,14 @@ ALPHABETS = {
     r"^[0-9a-z]+$": "0123456789abcdefghijklmnopqrstuvwxyz",
     r".": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: Kinds of characters, between which random strings change often and words rarely.
+CLASSES = {"ABCDEFGHIJKLMNOPQRSTUVWXYZ": "A", "abcdefghijklmnopqrstuvwxyz": "a", "0123456789": "0"}
 #: How often two characters of ordinary words or identifiers are equal.
 ORDINARY_REPEATS = 0.065
 #: Standard deviations from chance beyond which a test rejects a string as random.
 LIMIT_Z = 3.0
+#: The same for too few changes between kinds of characters, by which names of several words differ.
+LIMIT_FEW_CHANGES = 2.0
 SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
 
 
@@ -54,6 +58,12 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
     )
 
 
+def _change_chance(alphabet: str) -> float:
+    """Chance that two random characters of an alphabet are of different kinds."""
+    shares = [sum(c in chars for c in alphabet) / len(alphabet) for chars in CLASSES]
+    return 1 - sum(x * x for x in [*shares, 1 - sum(shares)])
+
+
 def _with_battery(found: DataFrame) -> DataFrame:
     """Add ``passes`` (no test tells the string from a random one) and ``p`` (chance of so few repeats in words)."""
     s = F.regexp_replace(F.translate("match", "-_", "+/"), "=+$", "")
@@ -70,15 +80,17 @@ def _with_battery(found: DataFrame) -> DataFrame:
     )
     pairs = F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("a"), F.slice(v, 2, F.size(v) - 1).alias("b"))
     df = df.withColumn("squares", squares).withColumn("pairs", pairs)
-    half, mean, var = k / 2, (k - 1) / 2, (k * k - 1) / 12
+    mean, var = (k - 1) / 2, (k * k - 1) / 12
     chi = (F.col("squares") * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-    changes = F.size(F.filter("pairs", lambda x: (x["a"] >= half) != (x["b"] >= half)))
-    runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+    kinds = F.translate("s", "".join(CLASSES), "".join(kind * len(chars) for chars, kind in CLASSES.items()))
+    changes = F.char_length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
+    chance = F.coalesce(*[F.when(F.col("alphabet") == a, F.lit(_change_chance(a))) for a in set(ALPHABETS.values())])
+    runs = (changes - (n - 1) * chance) / F.sqrt((n - 1) * chance * (1 - chance))
     serial = F.aggregate("pairs", F.lit(0.0), lambda acc, x: acc + (x["a"] - mean) * (x["b"] - mean)) / (var * F.sqrt(n - 1))
     expected = n * (n - 1) / 2 * F.greatest(F.lit(ORDINARY_REPEATS), 1.7 / k)
     z = ((F.col("squares") - n) / 2 - expected) / F.sqrt(expected)
     p = 1 / (1 + F.exp(-1.5976 * z - 0.070566 * z * z * z))  # the normal distribution function, to 0.0002
-    fits = (chi <= LIMIT_Z) & (F.abs(runs) <= LIMIT_Z) & (F.abs(serial) <= LIMIT_Z)
+    fits = (chi <= LIMIT_Z) & runs.between(-LIMIT_FEW_CHANGES, LIMIT_Z) & (F.abs(serial) <= LIMIT_Z)
     return df.withColumn("passes", fits).withColumn("p", F.greatest(p, F.lit(1e-30)))
 
 
@@ -113,7 +125,7 @@ def find_secrets(
       hex: 32 or more lower-case hexadecimal digits;
     * random: any other string of at least 20 letters and digits whose
       characters are spread evenly over its alphabet (chi-squared), change
-      between the alphabet's halves as often as chance would (runs), and do
+      between letters, capitals and digits as often as chance would (runs), and do
       not depend on the one before (serial correlation), and that has too few
       repeated characters to be words.  Over all strings tested, the expected
       share of false ones among those reported is at most ``false_share``.
