@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from searchtrends.llm.groups import whole_groups
 from searchtrends.llm.shingles import mix, pieces, shingle_hashes
 from searchtrends.llm.tokens import WordEncoder
+from searchtrends.llm.workers import per_worker
 from searchtrends.sources.staging import stage
 
 #: Documents packed together by one task.
@@ -105,7 +106,7 @@ def _measured(model: str):
     """Tokens of each text with its end mark, and its smallest shingle hash, which copies share."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(model)
+        encoder = per_worker(WordEncoder, model)
         for batch in batches:
             for part, texts in pieces(batch, "text"):
                 sizes = [len(ids) // 4 + 1 for ids in encoder.encode_all(t.as_buffer().to_pybytes() for t in texts)]

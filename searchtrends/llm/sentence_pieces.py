@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from searchtrends.llm.shingles import pieces
+from searchtrends.llm.workers import per_worker
 
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
@@ -86,14 +87,14 @@ class PieceModel:
 
 
 class PieceEncoder:
-    """Encodes and decodes texts, each distinct word once, and compares each with the original library.
+    """Encodes texts, each distinct word once, and compares each with the original library.
 
     No piece of the usual models holds a line end or white space after
     another character, so texts can be cut there.  A model with such a piece gets
     whole texts.  At most ``limit`` words are kept.
     """
 
-    def __init__(self, data: bytes, limit: int = 700_000):
+    def __init__(self, data: bytes, limit: int = 600_000):
         self.model, self.limit = PieceModel(data), limit
         self.whole, self.inner = self.model.tokenizer(), self.model.tokenizer(normalize=False)
         # fields that come later replace earlier ones: no dummy prefix, white space as it is
@@ -103,7 +104,6 @@ class PieceEncoder:
         self.cut = re.compile(r".+" if spans else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+", re.S)
         self.known: dict[str, bytes] = {}
         self.differing: set[str] = set()
-        self.bytes = [bytes([int(p[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.encode() for p, _, kind in self.model.pieces]
 
     def _normal(self, text: str) -> str:
         if self.model.charsmap or self.model.squeeze:
@@ -111,32 +111,40 @@ class PieceEncoder:
         return (SPACE if self.model.dummy_prefix and text else "") + text.replace(" ", SPACE)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode a batch of words on all threads with both libraries; where they differ, the original's ids count."""
-        if len(self.known) + len(words) > self.limit:
-            self.known = dict(islice(self.known.items(), self.limit // 2))
-            self.differing &= self.known.keys()
-        rebuilt = self.inner.encode_batch_fast(words, add_special_tokens=False)
-        original = self.original.encode([w.replace(SPACE, " ") for w in words])
-        for word, own, ids in zip(words, rebuilt, original, strict=True):
-            if own.ids != ids:
-                self.differing.add(word)
-            self.known[word] = np.array(ids, "<u4").tobytes()
+        """Encode words on all threads with both libraries; where they differ, the original's ids count."""
+        for at in range(0, len(words), 4096):  # the libraries' own results are large
+            batch = words[at : at + 4096]
+            rebuilt = self.inner.encode_batch_fast(batch, add_special_tokens=False)
+            original = self.original.encode([w.replace(SPACE, " ") for w in batch])
+            for word, own, ids in zip(batch, rebuilt, original, strict=True):
+                if own.ids != ids:
+                    self.differing.add(word)
+                self.known[word] = np.array(ids, "<u4").tobytes()
 
     def encode_all(self, texts: Iterable[str]) -> list[tuple[bytes, int]]:
         """Ids of each text (little-endian unsigned 32-bit), and for how many of its words the two libraries differ."""
         split = [self.cut.findall(self._normal(t)) for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if new:
-            self._learn(new)
-            lost = list({w for words in split for w in words if w not in self.known})
-            if lost:
-                self._learn(lost)
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > self.limit:  # common words are met first and stay
+            self.known = dict(islice(self.known.items(), self.limit // 2))
+            self.differing &= self.known.keys()
+            new = set().union(*split).difference(self.known)
+        self._learn(list(new))
         known, differing = self.known, self.differing
         return [(b"".join(map(known.__getitem__, words)), sum(w in differing for w in words) if differing else 0) for words in split]
 
+
+class PieceDecoder:
+    """Turns ids back into text."""
+
+    def __init__(self, data: bytes):
+        model = PieceModel(data)
+        self.dummy_prefix = model.dummy_prefix
+        self.bytes = [bytes([int(p[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.encode() for p, _, kind in model.pieces]
+
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode(errors="replace").replace(SPACE, " ")
-        return text[1:] if self.model.dummy_prefix and text[:1] == " " else text
+        return text[1:] if self.dummy_prefix and text[:1] == " " else text
 
 
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,7 +157,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = per_worker(PieceEncoder, model)
         for batch in batches:
             for part, texts in pieces(batch, "text"):
                 ids, differing = zip(*encoder.encode_all(texts.to_pylist()), strict=True)
@@ -167,10 +175,10 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Replace ``ids`` of ``encode_pieces`` by their ``text``; other columns stay.  Null ids give a null text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        decoder = per_worker(PieceDecoder, model)
         for batch in batches:
             at = batch.schema.get_field_index("ids")
-            texts = [None if x is None else encoder.decode(np.frombuffer(x.as_buffer() or b"", "<u4")) for x in batch.column(at)]
+            texts = [None if x is None else decoder.decode(np.frombuffer(x.as_buffer() or b"", "<u4")) for x in batch.column(at)]
             yield batch.set_column(at, "text", pa.array(texts, pa.string()))
 
     fields = [("text string" if f.name == "ids" else f"`{f.name}` {f.dataType.simpleString()}") for f in encoded.schema]

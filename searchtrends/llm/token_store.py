@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from searchtrends.llm.shingles import pieces
 from searchtrends.llm.tokens import WordEncoder
+from searchtrends.llm.workers import per_worker
 
 RANK_STEP = 4096
 BLOCKS = "shard int, first_token long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>, ranks array<binary>"
@@ -101,7 +102,7 @@ class WaveletMatrix:
 
 def _encoded(model: str, end_id: int, block_tokens: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(model), np.array([end_id], "<u4").tobytes()
+        encoder, end = per_worker(WordEncoder, model), np.array([end_id], "<u4").tobytes()
         shard, written, waiting = TaskContext.get().partitionId(), 0, []
 
         def block() -> pa.RecordBatch:

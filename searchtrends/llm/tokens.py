@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable
 from itertools import islice
 
@@ -11,6 +10,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 LONGEST_KEPT = 64
+ENCODED_AT_ONCE = 4096
+CLOSERS = (b".", b",")
 
 
 class WordEncoder:
@@ -23,7 +24,7 @@ class WordEncoder:
     because common words are met first.
     """
 
-    def __init__(self, model: str, limit: int = 1_000_000):
+    def __init__(self, model: str, limit: int = 800_000):
         self.tokenizer = Tokenizer.from_str(model)
         self.limit = limit
         self.known: dict[bytes, bytes] = {}
@@ -32,27 +33,36 @@ class WordEncoder:
         self.plain_forms = ab == a + dot
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Ids of each word; a few thousand at a time, because the library's own results are large."""
+        out: list[bytes] = []
+        for at in range(0, len(words), ENCODED_AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(words[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
+            out += [np.array(e.ids, "<u4").tobytes() for e in found]
+        return out
 
-    def _words(self, text: bytes) -> list[bytes]:
+    def _learn(self, words: set[bytes]) -> None:
+        """Add words; of one that ends in a full stop or comma only the rest is encoded."""
+        known, closed = self.known, {}
         if self.plain_forms:
-            lower = text.lower()
-            if not any(s in lower for s in self.special):  # those count only as they are written
-                text = re.sub(rb"(?<=[a-z])([.,])(?=\s)", rb" \1", lower)
-        return text.split()
+            closed = {w: w[-1:] for w in words if w[-1:] in CLOSERS and b"a" <= w[-2:-1] <= b"z"}
+        plain = list({w[:-1] if w in closed else w for w in words}.union(closed.values()).difference(known))
+        known.update(zip(plain, self._ids([w.decode() for w in plain]), strict=True))
+        known.update((w, known[w[:-1]] + known[end]) for w, end in closed.items())
 
     def encode_all(self, texts: Iterable[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        split = [self._words(t) for t in texts]
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > self.limit:
-            self.known = known = dict(islice(known.items(), self.limit // 2))
-            new = list({w for words in split for w in words if w not in known})
-        found = dict(zip(new, self._ids([w.decode() for w in new]), strict=True)) if new else {}
-        known.update(found)
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in found:
+        split = []
+        for text in texts:
+            lower = text.lower() if self.plain_forms else text
+            split.append((text if any(s in lower for s in self.special) else lower).split())  # special tokens count only as written
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > self.limit:
+            self.known = dict(islice(self.known.items(), self.limit // 2))
+            new = set().union(*split).difference(self.known)
+        self._learn(new)
+        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
             if len(word) > LONGEST_KEPT:
-                del known[word]
+                self.known.pop(word[:-1], None)
+                del self.known[word]
         return out

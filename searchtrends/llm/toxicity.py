@@ -17,6 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrends.llm.workers import per_worker
 from searchtrends.sources.staging import stage
 
 FEATURES = (
@@ -138,12 +139,16 @@ def _lexicons(sample: DataFrame, sizes: dict[tuple[int, int], int]) -> list[dict
     return out
 
 
+def _word_marks(lexicons: list[dict[str, float]]) -> list[WordMarks]:
+    return [WordMarks(x) for x in lexicons]
+
+
 def _features(lexicons: list[dict[str, float]]):
     """A function of a text and the number of a lexicon to the text's features."""
 
     @F.pandas_udf("array<double>")
     def features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        readers = [WordMarks(x) for x in lexicons]
+        readers = per_worker(_word_marks, lexicons)
         for texts, use in batches:
             yield pd.Series([readers[k].features(t) for t, k in zip(texts, use, strict=True)])
 

@@ -3,7 +3,7 @@ import os
 import numpy as np
 import sentencepiece
 
-from searchtrends.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces
+from searchtrends.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 
 MODEL = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
 TEXTS = [None, "", " ", "  two  spaces ", "\n\na\nb\r\n\tc", "déjà vu — 漢字 😀​", "▁ already", "<s> </s> <unk> <0x41>", "x" * 5000, "words and words " * 20_000, "A,b.c; d'e"]
@@ -29,7 +29,7 @@ def test_rebuilt_tokenizer_agrees_on_whole_texts():
     texts = [t for t in TEXTS if t and len(t) < 1000]
     for text, (ids, _) in zip(texts, encoder.encode_all(texts), strict=True):
         ids = np.frombuffer(ids, "<u4")
-        assert encoder.decode(ids) == text.replace("▁", " ")
+        assert PieceDecoder(MODEL).decode(ids) == text.replace("▁", " ")
         if "<" not in text:
             assert encoder.whole.encode(text, add_special_tokens=False).ids == ids.tolist()
             assert encoder.whole.decode(ids.tolist()) == text.replace("▁", " ")
