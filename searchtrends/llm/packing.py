@@ -109,7 +109,7 @@ def _measured(model: str):
         encoder = per_worker(WordEncoder, model)
         for batch in batches:
             for part, texts in pieces(batch, "text"):
-                sizes = [len(ids) // 4 + 1 for ids in encoder.encode_all(t.as_buffer().to_pybytes() for t in texts)]
+                sizes = np.diff(encoder.encode(texts)[1]) + 1
                 shingles, bounds = shingle_hashes(texts)
                 some = np.flatnonzero(np.diff(bounds))
                 clusters = np.zeros(len(texts), np.uint64)

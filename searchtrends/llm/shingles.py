@@ -47,7 +47,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-UP, DOWN = _powers(BLOCK)
+UP, DOWN = _powers(BLOCK + 4096)  # a block goes on to the end of its last word
 
 
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +82,7 @@ def word_places(texts: pa.Array, ends_word: np.ndarray = WHITE) -> tuple[np.ndar
         first[inside] = ~ends_word[block[inside]]
         begin = np.flatnonzero(first)
         if len(begin):
-            up, down = (UP, DOWN) if len(block) <= BLOCK else _powers(len(block))
+            up, down = (UP, DOWN) if len(block) <= len(UP) else _powers(len(block))
             hashes.append(mix(np.add.reduceat(values[block] * up[: len(block)], begin) * down[begin]))
             starts.append(begin + at)
         at = to

@@ -102,12 +102,12 @@ class WaveletMatrix:
 
 def _encoded(model: str, end_id: int, block_tokens: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = per_worker(WordEncoder, model), np.array([end_id], "<u4").tobytes()
+        encoder, end = per_worker(WordEncoder, model), np.uint32(end_id)
         shard, written, waiting = TaskContext.get().partitionId(), 0, []
 
         def block() -> pa.RecordBatch:
-            lengths = [len(ids) // 4 for _, ids in waiting]
-            ids = np.frombuffer(b"".join(ids for _, ids in waiting), "<u4")
+            lengths = [len(ids) for _, ids in waiting]
+            ids = np.concatenate([ids for _, ids in waiting])
             planes, ranks = WaveletMatrix.build(ids)
             row = [shard, written, len(ids), [i for i, _ in waiting], lengths, planes, ranks]
             kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.binary())] * 2]
@@ -116,10 +116,10 @@ def _encoded(model: str, end_id: int, block_tokens: int):
         size = 0
         for batch in batches:
             for part, texts in pieces(batch, "text"):
-                encoded = encoder.encode_all(t.as_buffer().to_pybytes() for t in texts)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoded, strict=True):
-                    waiting.append((doc_id, ids + end))
-                    size += len(ids) // 4 + 1
+                ids, bounds = encoder.encode(texts)
+                for doc_id, a, b in zip(part.column(0).to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                    waiting.append((doc_id, np.append(ids[a:b], end)))
+                    size += int(b - a) + 1
                     if size >= block_tokens:
                         yield block()
                         written, size, waiting = written + size, 0, []

@@ -3,66 +3,87 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
-from itertools import islice
+import re
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-LONGEST_KEPT = 64
+from searchtrends.llm.shingles import column_bytes, word_places
+
+#: Latin letters that stay whole when a tokenizer normalises and splits, with a full stop or comma after them.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*[A-Za-z]|[A-Za-zÀ-ÖØ-öø-ÿ]+(?![.,]))([.,]?)")
 ENCODED_AT_ONCE = 4096
-CLOSERS = (b".", b",")
+
+
+def _byte_letters() -> str:
+    """The character that byte-level tokenizers use for each byte: itself if it can be seen, else the next from 256 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return "".join(chr(b if b in seen else next(hidden)) for b in range(256))
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space, and keeps the words' ids.
+    """Encodes texts with a tokenizer that lower-cases and drops white space, each distinct word once.
 
     No token of such a tokenizer spans white space, so the ids of a text are
-    those of its words, one after the other.  Where the tokenizer lower-cases
-    and cuts punctuation off, words that differ only in that are one.  At most
-    ``limit`` words are kept; when they are full, the half learned last goes,
-    because common words are met first.
+    those of its words, one after the other.  Words are known by a 64-bit hash
+    of their bytes.  ``model`` is the tokenizer's JSON; one that treats words
+    otherwise is refused.  When ``limit`` words are known, all are forgotten.
     """
 
-    def __init__(self, model: str, limit: int = 800_000):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.limit = limit
-        self.known: dict[bytes, bytes] = {}
+    def __init__(self, model: str, limit: int = 4_000_000):
+        self.tokenizer, self.limit = Tokenizer.from_str(model), limit
+        self.bpe, self.letters = self.tokenizer.model, _byte_letters()
         self.special = [t["content"].encode().lower() for t in json.loads(model)["added_tokens"]]
-        a, ab, dot = (self._ids([x])[0] for x in ("a", "A.", "."))
-        self.plain_forms = ab == a + dot
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word; a few thousand at a time, because the library's own results are large."""
-        out: list[bytes] = []
-        for at in range(0, len(words), ENCODED_AT_ONCE):
-            found = self.tokenizer.encode_batch_fast(words[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
-            out += [np.array(e.ids, "<u4").tobytes() for e in found]
-        return out
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Add words; of one that ends in a full stop or comma only the rest is encoded."""
-        known, closed = self.known, {}
-        if self.plain_forms:
-            closed = {w: w[-1:] for w in words if w[-1:] in CLOSERS and b"a" <= w[-2:-1] <= b"z"}
-        plain = list({w[:-1] if w in closed else w for w in words}.union(closed.values()).difference(known))
-        known.update(zip(plain, self._ids([w.decode() for w in plain]), strict=True))
-        known.update((w, known[w[:-1]] + known[end]) for w, end in closed.items())
-
-    def encode_all(self, texts: Iterable[bytes]) -> list[bytes]:
-        """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            lower = text.lower() if self.plain_forms else text
-            split.append((text if any(s in lower for s in self.special) else lower).split())  # special tokens count only as written
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > self.limit:
-            self.known = dict(islice(self.known.items(), self.limit // 2))
-            new = set().union(*split).difference(self.known)
-        self._learn(new)
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > LONGEST_KEPT:
-                self.known.pop(word[:-1], None)
-                del self.known[word]
-        return out
+        self.closers = {"": [], **{c: self._whole([c])[0] for c in ".,"}}
+        self._forget()
+        probe = ["Straße.", "ÉCOLE", "a,", "Don't", "été", "X-ray"]
+        whole, plain = self._whole([" ".join(probe), *probe]), [PLAIN_WORD.fullmatch(w) for w in probe]
+        if whole[0] != sum(whole[1:], []) or any(p and self._plain(*p.groups()) != ids for p, ids in zip(plain, whole[1:], strict=True)):
+            raise ValueError("the tokenizer doesn't encode words one by one in lower case")
+
+    def _forget(self) -> None:
+        # one entry that no word has, so that a search always meets something
+        self.keys, self.rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64)
+        self.bounds, self.ids = np.zeros(2, np.int64), np.empty(0, np.uint32)
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        """Ids of whole texts; a few thousand at a time, because the library's own results are large."""
+        parts = (texts[at : at + ENCODED_AT_ONCE] for at in range(0, len(texts), ENCODED_AT_ONCE))
+        return [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+    def _plain(self, letters: str, closer: str) -> list[int]:
+        """Ids of a plain word, straight from the model: what the tokenizer does before leaves such a word as it is."""
+        as_bytes = letters.lower().encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.bpe.tokenize(as_bytes)] + self.closers[closer]
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        plain = [PLAIN_WORD.fullmatch(w) for w in words]
+        others = iter(self._whole([w for w, p in zip(words, plain, strict=True) if not p]))
+        ids = [self._plain(*p.groups()) if p else next(others) for p in plain]
+        rows = np.arange(len(self.bounds) - 1, len(self.bounds) - 1 + len(ids))
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], np.uint32)])
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.rows = np.insert(self.keys, at, keys), np.insert(self.rows, at, rows)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a column without nulls, and the place where each text's ids start (and the last end)."""
+        data, _ = column_bytes(texts)
+        if any(s in data.tobytes().lower() for s in self.special):  # special tokens count only as they are written
+            ids = self._whole(texts.to_pylist())
+            return np.array([i for x in ids for i in x], np.uint32), np.cumsum([0, *map(len, ids)])
+        hashes, places, bounds = word_places(texts)
+        distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) + len(distinct) > self.limit:
+            self._forget()
+        new = np.flatnonzero(self.keys[np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)] != distinct)
+        if len(new):
+            ends = np.append(places[1:], len(data))[first[new]]
+            spans = zip(places[first[new]].tolist(), ends.tolist(), strict=True)
+            self._learn(distinct[new], [data[a:b].tobytes().rstrip().decode() for a, b in spans])
+        rows = self.rows[np.searchsorted(self.keys, distinct)][number]
+        starts, sizes = self.bounds[rows], self.bounds[rows + 1] - self.bounds[rows]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends[bounds]

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,12 +21,13 @@ ODD = [
 def test_words_encode_as_whole_texts_do():
     plain = Tokenizer.from_file(MODEL)
     r = random.Random(1)
-    marks = ["", "", ".", ",", "..", "!", "'s", "é", " ", "\n", "’", "<|endoftext|>"]
+    marks = ["", "", ".", ",", "..", "!", "'s", "é", " ", "\n", "’", "\xa0", "ª", "ÿ.", "Þ"]
     texts = [t or "" for t in ODD] + ["".join(r.choice("abÉß ") * r.randint(1, 5) + r.choice(marks) for _ in range(60)) for _ in range(300)]
     encoder = WordEncoder(open(MODEL).read(), limit=400)
-    for at in range(0, len(texts), 50):
-        part = texts[at : at + 50]
-        found = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(t.encode() for t in part)]
+    for at in range(0, len(texts), 7):
+        part = texts[at : at + 7]
+        ids, bounds = encoder.encode(pa.array(part))
+        found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
         assert found == [e.ids for e in plain.encode_batch(part, add_special_tokens=False)]
 
 
