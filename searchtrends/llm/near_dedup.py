@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from searchtrends.llm.groups import by_bucket, components, in_blocks, spanning_links, whole_groups
 from searchtrends.llm.shingles import mix, pieces, shingle_hashes
+from searchtrends.llm.workers import release
 from searchtrends.sources.staging import stage
 
 ROWS_IN_BAND = 4
@@ -63,6 +64,7 @@ def minhashes(shingles: np.ndarray, starts: np.ndarray, hashes: int) -> np.ndarr
 
 def _signatures(bands: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for part, texts in pieces(batch, "text"):
                 shingles, bounds = shingle_hashes(texts)

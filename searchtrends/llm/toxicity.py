@@ -51,7 +51,7 @@ def units(word: str) -> list[str]:
 class WordMarks:
     """Turns texts into features by looking every distinct word up once; at most ``limit`` words are kept."""
 
-    def __init__(self, lexicon: dict[str, float], limit: int = 500_000):
+    def __init__(self, lexicon: dict[str, float], limit: int = 250_000):
         self.lexicon, self.limit = lexicon, limit
         self.known: dict[str, int] = {}
         self.marks = np.zeros((1024, 8), np.float32)

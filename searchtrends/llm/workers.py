@@ -16,3 +16,8 @@ def per_worker(make: Callable, *args: Any) -> Any:
     if make not in _KEPT or _KEPT[make][0] != args:
         _KEPT[make] = args, make(*args)
     return _KEPT[make][1]
+
+
+def release() -> None:
+    """Give back the memory of everything kept, for tasks that use none of it."""
+    _KEPT.clear()
