@@ -106,12 +106,12 @@ def duration_text(ms: Column | str) -> Column:
     Each part is left out when zero, there are no singular forms, trailing
     spaces are kept and a duration under a minute gives the empty string.
     """
-    m = F.col(ms) if isinstance(ms, str) else ms
-    days = F.floor(m / F.lit(MS_PER_DAY)).cast("long")
-    rest = m - days * F.lit(MS_PER_DAY)
-    hours = F.floor(rest / F.lit(MS_PER_HOUR)).cast("long")
-    rest = rest - hours * F.lit(MS_PER_HOUR)
-    minutes = F.floor(rest / F.lit(MS_PER_MINUTE)).cast("long")
+    m = (F.col(ms) if isinstance(ms, str) else ms).cast("long")
+
+    def whole(value: Column, unit: int) -> Column:
+        return F.call_function("div", value, F.lit(unit))  # division of longs; that of doubles is wrong past 2**53
+
+    days, hours, minutes = whole(m, MS_PER_DAY), whole(m % MS_PER_DAY, MS_PER_HOUR), whole(m % MS_PER_HOUR, MS_PER_MINUTE)
 
     def part(n: Column, word: str) -> Column:
         return F.when(n > 0, F.concat(n.cast("string"), F.lit(word))).otherwise(F.lit(""))

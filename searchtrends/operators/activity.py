@@ -128,11 +128,15 @@ def approx_distinct_keys(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_instants_per_key(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per key: exact events and an estimate of distinct instants, never above the events."""
-    per_key = events.groupBy("key").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("ts_ms", rsd).alias("estimate")
-    )
+def approx_instants_per_key(events: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Per key: exact events and an estimate of distinct instants, never above the events.
+
+    The sketch lists its values while they are few, so short series are
+    counted exactly and take little memory; ``log2_size`` is the logarithm
+    of the size that it grows to.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("ts_ms", log2_size))
+    per_key = events.groupBy("key").agg(F.count(F.lit(1)).alias("events"), sketch.alias("estimate"))
     return per_key.select("key", "events", F.least("estimate", "events").alias("instants"))
 
 

@@ -44,20 +44,15 @@ def _bucket(df: DataFrame, bucket_ms: int) -> DataFrame:
     return df.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long"))
 
 
-def bucketed_instants(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, combine: bool = True) -> DataFrame:
+def bucketed_instants(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, combine: bool = False) -> DataFrame:
     """Instants ``(key, bucket, ts_ms, hits)`` hash-partitioned on (key, bucket).
 
     A (key, bucket) group holds at most ``bucket_ms`` distinct instants.
 
-    With ``combine`` (the default) events are first counted per (key,
-    bucket, ts_ms) with a partial aggregation before their shuffle, and
-    only the counted instants are then shuffled on (key, bucket).  A hot
-    key searched many times in the same millisecond therefore ships one
-    row per millisecond and map task, not one row per event, and no
-    (key, bucket) task receives more than its distinct instants.  Without
-    it the raw events are shuffled once on (key, bucket) and counted
-    there: one shuffle instead of two, cheaper only when instants are
-    rarely repeated.
+    Events are shuffled once, on (key, bucket), and counted there; the
+    buckets split a hot key.  With ``combine`` they are first counted per
+    (key, bucket, ts_ms) before a shuffle of their own, which pays only for
+    data whose instants repeat very often within a map task.
     """
     bucketed = _bucket(events.select("key", "ts_ms"), bucket_ms)
     if combine:

@@ -39,7 +39,7 @@ HITS_SCHEMA = "key string, ts_ms bigint, hits bigint"
 SLOPE_UPDATES_SCHEMA = "key string, n bigint, slope double, batch_id bigint"
 DAILY_SCHEMA = "key string, day date, hits bigint, late bigint"
 LATE_SCHEMA = "click_id bigint, key string, ts_ms bigint, day date, ingested_at timestamp_ntz"
-STORED_EVENTS_SCHEMA = EVENTS_SCHEMA + ", event_day string, landing_day string"
+STORED_EVENTS_SCHEMA = EVENTS_SCHEMA + ", event_day string, run int"
 SLOPES_SCHEMA = "key string, n bigint, slope double"
 
 
@@ -217,120 +217,78 @@ def daily_hits(spark: SparkSession, out_root: str, closed_before: str | None = N
     return out
 
 
-# ---------------------------------------------------------------- incremental refresh by landing day
+# ---------------------------------------------------------------- incremental refresh by landed file
 
 
-def refresh_trends_by_day(log: DataFrame, state_root: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> list[str]:
-    """Fold landed log lines into stored events and slopes, one landing day at a time.
+def refresh_trends(log: DataFrame, state_root: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> int:
+    """Fold the lines of newly landed files into stored events and slopes; returns how many files were new.
 
-    State under ``state_root``:
+    Meant to run after each landing, with the whole log or any part of it:
+    files are known by ``source_file``, so it makes no difference in which
+    order they land or how many land on a day.  Each run writes its own
+    ``run=N`` folders under ``state_root``:
 
-    * ``events/event_day=E/landing_day=L`` -- the events of every processed
-      landing day, laid out by the calendar day of the event so that late
-      events are found by partition pruning;
-    * ``bucket_stats/event_day=E/v=L`` -- per-(key, bucket) regression
-      moments (``operators.moments``); a landing day writes a new version
-      only for the event days it touched;
-    * ``slopes/version=L`` -- one row per key; untouched keys keep their
-      rows, touched keys are updated or inserted, none are deleted;
-    * ``done/landing_day=L`` -- written last, so a stop in the middle of a
-      day makes the next run redo that day.  Each step is idempotent.
+    * ``events`` -- the new files' events, laid out by calendar day;
+    * ``stats`` -- regression moments (``operators.moments``) of the
+      (key, bucket) groups that got new events, counted from all their events;
+    * ``slopes`` -- the slopes of the keys that got new events;
+    * ``files`` -- the new files, written last.  Without it a run doesn't
+      count, and the next one takes its number and replaces what it wrote.
 
-    Work per landing day is proportional to that day's events, the events
-    of the buckets it touched and the bucket rows of the keys it touched;
-    nothing is refitted from the whole history.  Returns the days processed.
+    Readers take the latest row of each group or key.
     """
     if MS_PER_DAY % bucket_ms:
-        # Bucket statistics are stored by event day, so no bucket may straddle midnight.
+        # Events are read back by day, so no bucket may straddle midnight.
         raise ValueError(f"bucket_ms must divide a day ({MS_PER_DAY} ms), got {bucket_ms}")
-    spark = log.sparkSession
+    spark, root = log.sparkSession, state_root.rstrip("/")
+    done = _finished_runs(spark, root)
+    landed = log.select("source_file").distinct()
+    if done:
+        landed = landed.join(spark.read.schema("source_file string").parquet(f"{root}/files"), "source_file", "left_anti")
+    files = landed.persist()
+    count = files.count()
+    if count:
+        _fold_in(log.join(files, "source_file", "left_semi"), root, done + 1, bucket_ms)
+        files.write.mode("overwrite").parquet(f"{root}/files/run={done + 1}")
+    files.unpersist()
+    return count
+
+
+def _fold_in(lines: DataFrame, root: str, run: int, bucket_ms: int) -> None:
+    """Write the events, group statistics and slopes of one run."""
+    spark = lines.sparkSession
+    events = sl.log_search_events(lines).withColumn("event_day", day_of().cast("string"))
+    events.write.mode("overwrite").partitionBy("event_day").parquet(f"{root}/events/run={run}")
+    stored = spark.read.schema(STORED_EVENTS_SCHEMA).parquet(f"{root}/events").where(F.col("run") <= run)
+    new = stored.where(F.col("run") == run)
+    # The calendar days of the new events: at most one for each day of the log's span.
+    days = [r["event_day"] for r in new.select("event_day").distinct().collect()]
+    touched = new.select("key", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long").alias("bucket")).distinct()
+    affected = bucketed_instants(stored.where(F.col("event_day").isin(days)).select("key", "ts_ms"), bucket_ms)
+    stats = bucket_stats(affected.join(touched, ["key", "bucket"], "left_semi"))
+    stats.write.mode("overwrite").parquet(f"{root}/stats/run={run}")
+    latest = _latest(spark, f"{root}/stats", BUCKET_STATS_SCHEMA, ["key", "bucket"], run)
+    slopes = slopes_from_bucket_stats(latest.join(touched.select("key").distinct(), "key", "left_semi"))
+    slopes.write.mode("overwrite").parquet(f"{root}/slopes/run={run}")
+
+
+def _latest(spark: SparkSession, path: str, schema: str, keys: list[str], run: int) -> DataFrame:
+    """Of the rows written up to ``run``, the latest one of each key."""
+    rows = spark.read.schema(f"{schema}, run int").parquet(path).where(F.col("run") <= run)
+    values = [c for c in rows.columns if c not in (*keys, "run")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "run").alias("latest")).select(*keys, "latest.*")
+
+
+def _finished_runs(spark: SparkSession, root: str) -> int:
+    """Number of the last finished run, 0 before the first."""
+    return max(map(int, _listed_values(spark, f"{root}/files", "run")), default=0)
+
+
+def refreshed_slopes(spark: SparkSession, state_root: str) -> DataFrame:
+    """The slopes kept by ``refresh_trends``: one row per key with at least one rate point."""
     root = state_root.rstrip("/")
-    landed = log.withColumn("landing_day", F.to_date("landed_at"))
-    # One small row per calendar day.
-    days = sorted(r["landing_day"].isoformat() for r in landed.select("landing_day").distinct().collect())
-    done = set(_listed_values(spark, f"{root}/done", "landing_day"))
-    processed = []
-    for day in days:
-        if day in done:
-            continue
-        _refresh_one_day(spark, landed, day, root, bucket_ms)
-        spark.createDataFrame([(day,)], "landing_day string").write.mode("overwrite").parquet(
-            f"{root}/done/landing_day={day}"
-        )
-        processed.append(day)
-    return processed
-
-
-def _refresh_one_day(spark: SparkSession, landed: DataFrame, day: str, root: str, bucket_ms: int) -> None:
-    day_lines = landed.where(F.col("landing_day") == F.lit(day).cast("date")).drop("landing_day")
-    (
-        sl.log_search_events(day_lines)
-        .withColumn("event_day", day_of().cast("string"))
-        .withColumn("landing_day", F.lit(day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_day", "landing_day")
-        .parquet(f"{root}/events")
-    )
-    stored = spark.read.schema(STORED_EVENTS_SCHEMA).parquet(f"{root}/events")
-    today = stored.where(F.col("landing_day") == F.lit(day))
-    # The calendar days this landing day touched: a handful, bounded by how late data may land.
-    event_days = sorted(r["event_day"] for r in today.select("event_day").distinct().collect())
-    if event_days:
-        bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long").alias("bucket")
-        touched = today.select("key", bucket).distinct()
-        affected = stored.where(F.col("event_day").isin(event_days)).select("key", "ts_ms")
-        recomputed = bucket_stats(bucketed_instants(affected, bucket_ms).join(touched, ["key", "bucket"], "left_semi"))
-        kept = _latest_stats(spark, root, before=day, event_days=event_days).join(touched, ["key", "bucket"], "left_anti")
-        (
-            kept.unionByName(recomputed)
-            .withColumn("event_day", _bucket_day(bucket_ms))
-            .write.mode("overwrite")
-            .partitionBy("event_day")
-            .parquet(f"{root}/bucket_stats/v={day}")
-        )
-    touched_keys = today.select("key").distinct()
-    stats = _latest_stats(spark, root, before=None, event_days=None)
-    refit = slopes_from_bucket_stats(stats.join(touched_keys, "key", "left_semi"))
-    (
-        _slopes_version(spark, root, before=day)
-        .join(touched_keys, "key", "left_anti")
-        .unionByName(refit)
-        .write.mode("overwrite")
-        .parquet(f"{root}/slopes/version={day}")
-    )
-
-
-def _bucket_day(bucket_ms: int):
-    start_ms = F.col("bucket") * F.lit(bucket_ms)
-    return F.date_from_unix_date(F.floor(start_ms / F.lit(MS_PER_DAY)).cast("int")).cast("string")
-
-
-def _latest_stats(spark: SparkSession, root: str, before: str | None, event_days: list[str] | None) -> DataFrame:
-    """Newest version of the bucket statistics of each event day (versions before ``before`` only)."""
-    latest: dict[str, str] = {}
-    for version in _listed_values(spark, f"{root}/bucket_stats", "v"):
-        if before is not None and version >= before:
-            continue
-        for event_day in _listed_values(spark, f"{root}/bucket_stats/v={version}", "event_day"):
-            if (event_days is None or event_day in event_days) and version > latest.get(event_day, ""):
-                latest[event_day] = version
-    paths = [f"{root}/bucket_stats/v={v}/event_day={d}" for d, v in sorted(latest.items())]
-    if not paths:
-        return spark.createDataFrame([], BUCKET_STATS_SCHEMA)
-    return spark.read.schema(BUCKET_STATS_SCHEMA).parquet(*paths)
-
-
-def _slopes_version(spark: SparkSession, root: str, before: str | None) -> DataFrame:
-    versions = [v for v in _listed_values(spark, f"{root}/slopes", "version") if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], SLOPES_SCHEMA)
-    return spark.read.schema(SLOPES_SCHEMA).parquet(f"{root}/slopes/version={max(versions)}")
-
-
-def current_day_slopes(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest version of the slopes table kept by ``refresh_trends_by_day``."""
-    return _slopes_version(spark, state_root.rstrip("/"), before=None)
+    run = _finished_runs(spark, root)
+    return _latest(spark, f"{root}/slopes", SLOPES_SCHEMA, ["key"], run) if run else spark.createDataFrame([], SLOPES_SCHEMA)
 
 
 def _listed_values(spark: SparkSession, path: str, column: str) -> list[str]:

@@ -135,3 +135,8 @@ def test_log_time_against_standard_library(spark):
     got = {r.t: r.ms for r in df.select("t", log_time_millis("t").alias("ms")).collect()}
     mismatched = {t: (got[t], _python_log_millis(t)) for t in texts if got[t] != _python_log_millis(t)}
     assert not mismatched
+
+
+def test_duration_past_the_whole_numbers_of_a_double(spark):
+    text = spark.range(1).select(duration_text(F.lit(4_611_686_018_371_199_995))).first()[0]
+    assert text == "53375995582 days, 23 hours and 59 minutes "

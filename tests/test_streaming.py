@@ -116,19 +116,22 @@ def test_log_ingest_and_daily_refresh_equal_batch(spark, scratch):
     assert got == sorted(sl.log_search_events(log).collect())
 
     state = os.path.join(scratch, "state")
-    assert jobs.refresh_trends_by_day(log.where(F.col("landed_at") < F.lit("2026-03-05").cast("timestamp_ntz")), state) == [
-        "2026-03-03",
-        "2026-03-04",
-    ]
-    assert jobs.refresh_trends_by_day(log, state) == ["2026-03-05"]
-    assert jobs.refresh_trends_by_day(log, state) == []
-    # Redoing a finished day, as after a stop before its marker was written, changes nothing.
-    landed = log.withColumn("landing_day", F.to_date("landed_at"))
-    before = sorted(tuple(r) for r in jobs.current_day_slopes(spark, state).collect())
-    jobs._refresh_one_day(spark, landed, "2026-03-05", state, 600_000)
-    assert sorted(tuple(r) for r in jobs.current_day_slopes(spark, state).collect()) == before
+    slopes = lambda: sorted(tuple(r) for r in jobs.refreshed_slopes(spark, state).collect())
+    assert slopes() == []
+    second_file = log.where("source_file LIKE '%03-03%'").withColumn("source_file", F.lit("searchlog/2026-03-03/clicks-001.csv"))
+    second_file = second_file.withColumn("line", F.regexp_replace("line", ":0([0-9]):", ":1$1:"))
+    log = log.union(second_file)
+    of = lambda *files: log.where(F.col("source_file").isin([f"searchlog/2026-03-{f}.csv" for f in files]))
+    assert jobs.refresh_trends(of("03/clicks-000", "05/clicks-000"), state) == 2
+    before = slopes()
+    # A run that stopped before it noted its files doesn't count, and the next one replaces it.
+    jobs._fold_in(of("04/clicks-000"), state, 2, 600_000)
+    assert slopes() == before
+    assert jobs.refresh_trends(of("03/clicks-000", "03/clicks-001"), state) == 1  # a second file of a day done before
+    assert jobs.refresh_trends(log, state) == 1  # a day that arrives after a later one
+    assert jobs.refresh_trends(log, state) == 0
     want = sorted(tuple(r) for r in slopes_of(sl.log_search_events(log)).collect())
-    got = sorted(tuple(r) for r in jobs.current_day_slopes(spark, state).collect())
+    got = sorted(tuple(r) for r in jobs.refreshed_slopes(spark, state).collect())
     # Partial sums of the regression merge in task order, so the last bits may differ.
     assert [(k, n) for k, n, _ in got] == [(k, n) for k, n, _ in want]
     assert all(a[2] == pytest.approx(b[2], rel=1e-12) for a, b in zip(got, want))

@@ -195,3 +195,11 @@ def test_periods_and_explanations_match_reference_sql(spark, data_dir, job, stat
                 assert abs(a - b) <= 1
             if a == b:
                 assert _close(row[2:], ref[2:]), (key, row, ref)
+
+
+def test_estimated_instants_stay_within_five_percent_for_many_keys(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    exact = {r.key: r.instants for r in click_jobs.key_activity_summary(spark, folder).collect()}
+    found = {r.key: r.instants for r in click_jobs.approx_instants_per_key(spark, folder).collect()}
+    assert found.keys() == exact.keys() and len(exact) > 5000
+    assert all(abs(n - exact[key]) <= 0.05 * exact[key] for key, n in found.items())
