@@ -94,7 +94,7 @@ class PieceEncoder:
     whole texts.  At most ``limit`` words are kept.
     """
 
-    def __init__(self, data: bytes, limit: int = 600_000):
+    def __init__(self, data: bytes, limit: int = 400_000):
         self.model, self.limit = PieceModel(data), limit
         self.whole, self.inner = self.model.tokenizer(), self.model.tokenizer(normalize=False)
         # fields that come later replace earlier ones: no dummy prefix, white space as it is
@@ -175,7 +175,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Replace ``ids`` of ``encode_pieces`` by their ``text``; other columns stay.  Null ids give a null text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = per_worker(PieceDecoder, model)
+        decoder = PieceDecoder(model)
         for batch in batches:
             at = batch.schema.get_field_index("ids")
             texts = [None if x is None else decoder.decode(np.frombuffer(x.as_buffer() or b"", "<u4")) for x in batch.column(at)]

@@ -120,7 +120,7 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(full[valid]), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Slices of a batch whose texts have about ``most`` bytes together, each with its texts (null becomes empty)."""
     texts = batch.column(batch.schema.get_field_index(column)).fill_null("")
     _, ends = column_bytes(texts)
