@@ -113,7 +113,7 @@ def unknown_category_clicks(clicks: DataFrame, categories: DataFrame) -> DataFra
 
 def flag_unknown_categories(clicks: DataFrame, categories: DataFrame) -> DataFrame:
     """Clicks with a boolean ``known_category``, for routing unknown codes to a quarantine table."""
-    codes = categories.select(F.col("category_code").alias("category"), F.lit(True).alias("known_category"))
+    codes = categories.select(F.col("category_code").alias("category"), F.lit(True).alias("known_category")).distinct()
     return clicks.join(codes, "category", "left").withColumn(
         "known_category", F.coalesce("known_category", F.lit(False))
     )

@@ -1,7 +1,9 @@
 """Jobs over the typed click table ``query_clicks`` (and the category list).
 
 Each job takes a session and the folder holding the tables, and returns
-a lazy DataFrame in its documented column order.
+a DataFrame in its documented column order.  Jobs that write a report, a
+snapshot or a table take its folder as ``out``; without it they make a new one
+in the session's shared storage.
 """
 
 from __future__ import annotations
@@ -11,10 +13,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrends.operators import activity, gaps, report, series, trend
+from searchtrends.functions.expressions import MS_PER_DAY
+from searchtrends.operators import activity, gaps, rephrasing, report, series, trend
 from searchtrends.operators.activity import day_of
 from searchtrends.plans.pipeline import search_trends as _rank_events
 from searchtrends.plans.pipeline import slopes_in_range, slopes_of, slopes_per_group, slopes_per_period
+from searchtrends.sources import sinks
 from searchtrends.sources.clicks import (
     click_search_events,
     distinct_clicks,
@@ -22,7 +26,8 @@ from searchtrends.sources.clicks import (
     read_table,
 )
 from searchtrends.sources.clicks import normalized_queries as _normalized
-from searchtrends.sources.sinks import merge_by_key
+from searchtrends.sources.sinks import write_table
+from searchtrends.sources.staging import output_folder, stage
 
 RANK_COLUMNS = ["direction", "rank", "key", "n", "slope"]
 
@@ -268,9 +273,11 @@ def empty_key_queries(spark: SparkSession, folder: str) -> DataFrame:
     return activity.empty_key_queries(_clicks(spark, folder))
 
 
-def unknown_category_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """Click categories missing from the category list."""
-    return activity.unknown_category_clicks(_clicks(spark, folder), read_table(spark, folder, "categories"))
+def unknown_category_clicks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write clicks whose category isn't in the category list to a quarantine table and count them by category."""
+    categories = read_table(spark, folder, "categories")
+    unknown = activity.flag_unknown_categories(_clicks(spark, folder), categories).where("NOT known_category")
+    return activity.unknown_category_clicks(write_table(unknown, out or output_folder(spark, "unknown-categories")), categories)
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,24 +312,31 @@ def explain_trends(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def trend_report(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Lines of the ranked text report."""
-    return report.trend_report(_rank_events(_events(spark, folder), k), k)
+def trend_report(spark: SparkSession, folder: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """Write the ranked text report and return its lines."""
+    lines = report.trend_report(_rank_events(_events(spark, folder), k), k)
+    return sinks.read_report(spark, sinks.write_report(lines, out or output_folder(spark, "report")))
 
 
-def series_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the series snapshot: key and its points."""
-    return series.rate_series(_events(spark, folder)).select("key", "points")
+def series_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each key's points to a stamped text snapshot under ``out`` and return them."""
+    rows = stage(series.rate_series(_events(spark, folder)).select("key", "points"), "series")
+    sinks.save_snapshot(sinks.series_lines(rows), out or output_folder(spark, "snapshots"), sinks.SERIES_SNAPSHOT)
+    return rows
 
 
-def means_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the means snapshot."""
-    return rate_means(spark, folder)
+def means_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each key's means to a stamped text snapshot under ``out`` and return them."""
+    rows = stage(rate_means(spark, folder), "means")
+    sinks.save_snapshot(sinks.means_lines(rows), out or output_folder(spark, "snapshots"), sinks.MEANS_SNAPSHOT)
+    return rows
 
 
-def slopes_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the slopes snapshot, zeros included."""
-    return slopes_of(_events(spark, folder)).select("key", "slope")
+def slopes_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each key's slope, zeros included, to a stamped text snapshot under ``out`` and return them."""
+    rows = stage(slopes_of(_events(spark, folder)).select("key", "slope"), "slopes")
+    sinks.save_snapshot(sinks.slopes_lines(rows), out or output_folder(spark, "snapshots"), sinks.SLOPES_SNAPSHOT)
+    return rows
 
 
 def arrival_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,12 +354,34 @@ def gap_report(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return gaps.gap_report(gaps.gap_slopes(_events(spark, folder)), k)
 
 
-def clicks_upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    """The click table merged by click id into an empty target."""
-    clicks = _clicks(spark, folder)
-    return merge_by_key(clicks.limit(0), clicks, "click_id")
+def clicks_upsert_by_id(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the clicks by id into a stored table, laid out by the day of ingestion, and return that table."""
+    return sinks.store_new_rows(_clicks(spark, folder), out or output_folder(spark, "clicks"), "click_id", F.to_date("ingested_at"))
+
+
+def trend_backtest(spark: SparkSession, folder: str, cutoff: str = "2026-05-02T00:00", window_days: int = 30) -> DataFrame:
+    """Whether keys that rose or fell up to ``cutoff`` were searched more or less in the days after it than before."""
+    at, width = _ms(cutoff), window_days * MS_PER_DAY
+    events = _events(spark, folder)
+    slopes = slopes_of(events.where(F.col("ts_ms") < at)).where("slope != 0")
+    hits = events.where((F.col("ts_ms") >= at - width) & (F.col("ts_ms") < at + width)).groupBy("key").agg(
+        F.count_if(F.col("ts_ms") < at).alias("hits_before"), F.count_if(F.col("ts_ms") >= at).alias("hits_after")
+    )
+    more = F.col("hits_after") - F.col("hits_before")
+    joined = slopes.join(hits, "key", "left").fillna(0, ["hits_before", "hits_after"])
+    return joined.select("key", "n", "slope", "hits_before", "hits_after", (F.signum("slope") * more > 0).alias("confirmed"))
+
+
+def search_refinements(spark: SparkSession, folder: str) -> DataFrame:
+    """Which searches users make next within half an hour of each search."""
+    return rephrasing.search_refinements(click_search_events(_clicks(spark, folder), extra=("user_hash",)))
+
+
+def search_spelling_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare keys that are one edit away from a much more common one."""
+    return rephrasing.spelling_corrections(_events(spark, folder))
 
 
 def ordering_task_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Instants, hour buckets and largest bucket per key."""
+    """Instants, ten-minute buckets and largest bucket per key."""
     return activity.ordering_task_load(_events(spark, folder))

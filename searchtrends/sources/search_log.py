@@ -27,22 +27,28 @@ class MalformedLogError(ValueError):
     """Raised in strict mode when a log line has an invalid field layout."""
 
 
-def scan_text_log(spark: SparkSession, path: str) -> DataFrame:
+def scan_text_log(spark: SparkSession, path: str, name_col: str = "_metadata.file_path") -> DataFrame:
     """Landed text files as ``(source_file, line_no, line)``, one row per physical line.
 
-    Each file is one row of the whole-text reader and is split into lines
-    on the executor that reads it; a line keeps a trailing carriage return.
+    Only a line feed ends a line, so a carriage return stays.  Large files
+    are read in several splits at once.  Lines are numbered within their
+    split, by the row ids that each reading task gives out in order, and
+    moved on by the lines of the file's earlier splits: one small row per
+    split, joined back to the lines without shuffling them by file.
+    ``name_col`` may be a partition column of ``path`` that names the file.
     """
-    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("source_file"), "value")
-    lines = files.select(
-        "source_file", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col(name_col).alias("source_file"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
     )
-    # A file ending in a newline gives no line after it.
-    last = F.max("pos").over(Window.partitionBy("source_file"))
-    return (
-        lines.select("*", last.alias("last_pos"))
-        .where(~((F.col("pos") == F.col("last_pos")) & (F.col("line") == "")))
-        .select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    splits = lines.groupBy("file", "split").agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("file").orderBy("split"))
+    splits = splits.select("file", "split", (so_far - F.col("n") - F.col("first_id") + 1).alias("shift"))
+    return lines.join(splits, ["file", "split"]).select(
+        "source_file", (F.col("row_id") + F.col("shift")).cast("int").alias("line_no"), "line"
     )
 
 
@@ -79,9 +85,36 @@ def malformed_log_lines(log: DataFrame) -> DataFrame:
     return _parts(log).where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
 
 
+def route_log_lines(log: DataFrame) -> DataFrame:
+    """Every line once, with its ``outcome`` (``malformed``, ``untimed`` or ``event``) and what that outcome needs.
+
+    Lets a job read and parse the raw lines a single time, write them by
+    outcome, and take quarantines and events from the written table.
+    """
+    valid = F.col("reason").isNull()
+    parsed = _parts(log).withColumn("raw_time", F.when(valid, F.get("parts", 5))).withColumn("ts_ms", log_time_millis("raw_time"))
+    event = F.col("ts_ms").isNotNull()
+    return parsed.select(
+        F.when(~valid, "malformed").when(event, "event").otherwise("untimed").alias("outcome"),
+        "source_file",
+        "line_no",
+        F.when(~valid, F.col("line")).alias("line"),
+        "reason",
+        F.when(~event, F.col("raw_time")).alias("raw_time"),
+        (F.col("line") == F.lit(LOG_HEADER)).alias("is_header"),
+        F.when(event, normalize_key(F.get("parts", 3))).alias("key"),
+        "ts_ms",
+    )
+
+
 def check_layout(log: DataFrame) -> None:
     """Strict mode: fail when any line has an invalid layout."""
-    bad = malformed_log_lines(log).limit(1).collect()
+    fail_on_malformed(malformed_log_lines(log))
+
+
+def fail_on_malformed(malformed: DataFrame) -> None:
+    """Raise an error that names one of the given malformed lines, if there is any."""
+    bad = malformed.limit(1).collect()
     if bad:
         row = bad[0]
         raise MalformedLogError(f"malformed log line {row['source_file']}:{row['line_no']} ({row['reason']})")

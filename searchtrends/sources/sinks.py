@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrends.sources.staging import path_exists
+
 SERIES_SNAPSHOT = "distinct-query-and-coords"
 MEANS_SNAPSHOT = "distinct-query-and-means"
 SLOPES_SNAPSHOT = "slope-query"
@@ -68,6 +70,38 @@ def write_report(report: DataFrame, path: str) -> str:
     return path
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a written report, ``(line_no, line)``, without their line ends."""
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(F.split("value", "\r\n")).alias("pos", "line"), F.size(F.split("value", "\r\n")).alias("n"))
+    return lines.where("pos < n - 1").select((F.col("pos") + 1).alias("line_no"), "line")
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back; an existing folder fails the write."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_new_rows(updates: DataFrame, path: str, key: str, day: Column) -> DataFrame:
+    """Add the rows whose ``key`` isn't in the table at ``path`` yet, and return the table.
+
+    For redelivered rows, which equal their original in every column.  The
+    table is laid out by ``day``, a date that copies share, so only the days
+    of the updates are read.  Nothing is rewritten: a rerun adds no row.
+    """
+    spark = updates.sparkSession
+    fresh = updates.dropDuplicates([key]).withColumn("stored_day", F.coalesce(day.cast("string"), F.lit("none")))
+    table = spark.read.schema(fresh.schema)
+    if path_exists(spark, path):
+        # At most one value for each calendar day of the updates.
+        days = [r[0] for r in fresh.select("stored_day").distinct().collect()]
+        known = table.parquet(path).where(F.col("stored_day").isin(days)).select(F.col(key).alias("_known"))
+        fresh = fresh.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+    fresh.write.mode("append").partitionBy("stored_day").parquet(path)
+    return table.parquet(path).drop("stored_day")
+
+
 def merge_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Upsert: rows of ``updates`` replace target rows with the same key; one row per key.
 

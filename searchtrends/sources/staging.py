@@ -32,6 +32,18 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, name)
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for what a job writes when its caller names none: shared storage, else the warehouse."""
+    root = _shared_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once and return a DataFrame that every reader sees identically.
 

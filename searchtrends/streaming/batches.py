@@ -11,7 +11,8 @@ folders (one directory listing, no driver-side loop over data).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from searchtrends.sources.staging import path_exists
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -21,9 +22,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All rows written by ``write_batch`` under ``root`` (empty, with ``schema``, before the first batch)."""
-    try:
-        return spark.read.schema(schema).parquet(root).drop("batch_id")
-    except AnalysisException:
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(root)
+    return rows if "batch_id" in schema else rows.drop("batch_id")
 
 

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from searchtrends.functions.expressions import MS_PER_DAY, ntz_millis
 from searchtrends.operators.activity import day_of
@@ -128,10 +127,7 @@ def start_trend_refresh(clicks: DataFrame, out_root: str, checkpoint: str, avail
 
 def current_slopes(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest slope of every key written by ``start_trend_refresh``."""
-    try:
-        updates = spark.read.schema(SLOPE_UPDATES_SCHEMA).parquet(f"{out_root.rstrip('/')}/slope_updates")
-    except AnalysisException:
-        updates = spark.createDataFrame([], SLOPE_UPDATES_SCHEMA)
+    updates = read_batches(spark, f"{out_root.rstrip('/')}/slope_updates", SLOPE_UPDATES_SCHEMA)
     latest = updates.groupBy("key").agg(F.max_by(F.struct("n", "slope"), "batch_id").alias("s"))
     return latest.select("key", F.col("s.n").alias("n"), F.col("s.slope").alias("slope"))
 

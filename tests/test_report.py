@@ -5,7 +5,7 @@ import pytest
 from conftest import events_df
 
 from searchtrends.operators import report, series, trend
-from searchtrends.plans.log_jobs import run_log_trends
+from searchtrends.plans.log_jobs import run_log_trends, written_outputs
 from searchtrends.sources import sinks
 from searchtrends.functions.expressions import LOG_HEADER
 
@@ -90,12 +90,25 @@ def test_whole_log_program(spark, scratch):
     paths = run_log_trends(log, out, stamp_ms=1700000000000)
     ranked = {(r.direction, r.key) for r in spark.read.parquet(paths["rankings"]).collect()}
     assert ranked == {("increasing", "rising key"), ("declining", "fallingkey")}
-    assert spark.read.parquet(os.path.join(out, "quarantine", "malformed")).count() == 1
-    assert spark.read.parquet(os.path.join(out, "quarantine", "untimed")).count() == 2
+    assert spark.read.parquet(paths["malformed"]).count() == 1
+    assert spark.read.parquet(paths["untimed"]).count() == 2
     for name in ("distinct-query-and-coords", "distinct-query-and-means", "slope-query"):
-        assert os.path.isdir(os.path.join(out, "snapshots", f"{name}1700000000000"))
+        assert os.path.isdir(os.path.join(out, f"{name}1700000000000"))
+    held = written_outputs(spark, paths).collect()
+    text = [r.line for r in sorted((r for r in held if r.output == "report"), key=lambda r: r.line_no)]
+    assert text[:3] == ["Top 10 fastest growing searches:\r\n", "\r\n", "                  Search string: [rising key]\r\n"]
+    assert text[3] == report.CHANGE_LINE + "]\r\n"
+    slopes = {r.key: r.slope for r in spark.read.parquet(paths["rankings"]).collect()}
+    assert {r.key: r.value for r in held if r.output == sinks.SLOPES_SNAPSHOT} == slopes
+    assert {r.key: r.value for r in held if r.output == sinks.SERIES_SNAPSHOT} == {"rising key": 5, "fallingkey": 5}
+    changes = [r.value for r in held if r.output == "report" and r.value is not None]
+    assert len(changes) == 2 and all(r.value > 0 for r in held if r.output == sinks.MEANS_SNAPSHOT)
+    assert sorted((r.output, r.line_no, r.line) for r in held if r.source_file) == [
+        ("malformed", 14, "u;1;c;;x;2026-03-02T10:00"), ("untimed", 1, "query_time"), ("untimed", 15, "2026-03-02 10:00")
+    ]
     with pytest.raises(Exception):
         run_log_trends(log, out, stamp_ms=1700000000000)
-    run_log_trends(log, out, stamp_ms=1700000000001)
+    again = written_outputs(spark, run_log_trends(log, out, stamp_ms=1700000000001)).collect()
+    assert sorted(map(str, again)) == sorted(map(str, held))
     with pytest.raises(Exception):
         run_log_trends(log, os.path.join(scratch, "strict"), strict=True)

@@ -89,3 +89,20 @@ def test_scan_text_log_round_trip(spark, scratch):
         fh.write(LOG_HEADER + "\n" + "u;1;c;tv;t;T\r\n" + "\n" + "x;y\n")
     lines = {r.line_no: r.line for r in sl.scan_text_log(spark, folder).collect()}
     assert lines == {1: LOG_HEADER, 2: "u;1;c;tv;t;T\r", 3: "", 4: "x;y"}
+
+
+def test_files_cut_into_many_splits_keep_their_line_numbers(spark, scratch):
+    texts = {"a": ["é" * 9, "", "x\r", "", " tab\t"] * 7, "b": ["one line longer than any split of its file"] * 3}
+    for name, lines in texts.items():
+        with open(os.path.join(scratch, name), "w", newline="", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    try:
+        found = sl.scan_text_log(spark, scratch)
+        rows = found.collect()
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(r.source_file.rsplit("/", 1)[1], r.line_no): r.line for r in rows}
+    assert len(got) == len(rows)
+    assert got == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
