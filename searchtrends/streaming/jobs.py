@@ -176,6 +176,9 @@ def start_daily_hits(clicks: DataFrame, out_root: str, checkpoint: str, availabl
     A day closes at the start of the second day after it.  Whether a row is
     on time depends only on its own values, so the split is per row; each
     batch writes partial counts, and late rows also go to a side table.
+    The latest ingestion time read so far is the stream's clock: the batch
+    that moves it past a day's close publishes that day's final hits once
+    (``closed_days``), as the clicks are read in the order of ingestion.
     """
     root = out_root.rstrip("/")
 
@@ -191,10 +194,28 @@ def start_daily_hits(clicks: DataFrame, out_root: str, checkpoint: str, availabl
             f"{root}/late_rows",
             batch_id,
         )
+        write_batch(_newly_closed(batch, root, batch_id), f"{root}/closed", batch_id)
 
     return _start(clicks, each, checkpoint, available_now)
 
 
+def _newly_closed(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Hits per key of the days that close with this batch, added up over all batches so far."""
+    spark = batch.sparkSession
+    write_batch(batch.select(F.max(ntz_millis("ingested_at")).alias("ms")), f"{root}/clock", batch_id)
+    clock = read_batches(spark, f"{root}/clock", "ms bigint, batch_id bigint")
+    before, now = (clock.where(F.col("batch_id") < end).agg(F.coalesce(F.max("ms"), F.lit(0))).first()[0] for end in (batch_id, batch_id + 1))
+    closes_ms = (F.unix_date("day").cast("long") + 2) * MS_PER_DAY
+    counts = read_batches(spark, f"{root}/daily", DAILY_SCHEMA + ", batch_id bigint").where(F.col("batch_id") <= batch_id)
+    closing = counts.where((closes_ms > before) & (closes_ms <= now))
+    return closing.groupBy("key", "day").agg(F.sum("hits").alias("hits"))
+
+
+def closed_days(spark: SparkSession, out_root: str) -> DataFrame:
+    """Final on-time hits per key of every closed day, as published by ``start_daily_hits``."""
+    return read_batches(spark, f"{out_root.rstrip('/')}/closed", "key string, day date, hits bigint")
+
+
 def _daily_events(clicks: DataFrame) -> DataFrame:
     """Search events with their calendar day, ingestion time and whether they arrived on time."""
     rows = click_search_events(clicks, with_id=True, extra=("ingested_at",)).withColumn("day", day_of())

@@ -91,6 +91,9 @@ def test_click_streams_survive_a_restart(spark, scratch):
     assert set(daily) == set(totals)
     assert all(h + late == totals[k] for k, (h, late) in daily.items())
     assert sum(late for _, late in daily.values()) == 1
+    # The last click is ingested on March 5, so only the days up to March 3 are closed, each published once.
+    closed = sorted((r.key, r.day, r.hits) for r in jobs.closed_days(spark, os.path.join(scratch, "daily")).collect())
+    assert closed == sorted((key, day, hits) for (key, day), (hits, _) in daily.items() if day <= dt.date(2026, 3, 3))
 
 
 def test_log_ingest_and_daily_refresh_equal_batch(spark, scratch):
