@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrends.llm.license_texts import LICENSES
+from searchtrends.llm.license_texts import CHANGES_NAME, LICENSES, NAMES, OPTIONAL
 from searchtrends.llm.shingles import column_bytes, pieces, word_places
 
 #: Words of a license are runs of letters and digits; every other ASCII character ends one.
@@ -65,32 +66,75 @@ def align(text: Sequence[int], template: Sequence[int]) -> list[tuple[int, int]]
 
 
 class Templates:
-    """License wordings as word numbers; 0 is any word that none of them holds."""
+    """License wordings as word numbers; 0 is any word that none of them holds.
+
+    The names and versions in a wording (see ``NAMES``) tell it from those of
+    other licenses, so they count only as a whole, whatever the coverage.
+    """
 
     def __init__(self, licenses: dict[str, list[str]], coverage: float):
         wordings = [(name, text) for name, texts in licenses.items() for text in texts]
-        hashes, _, bounds = word_places(pa.array([t for _, t in wordings]), ENDS_WORD)
+        hashes, _, bounds = word_places(pa.array([*(t for _, t in wordings), CHANGES_NAME, "or and", "1 2 3 4 5 6 7 8 9"]), ENDS_WORD)
         self.vocabulary = np.unique(hashes)
         numbers = np.searchsorted(self.vocabulary, hashes) + 1
+        self.changes, self.other, self.digits = (set(numbers[a:b].tolist()) for a, b in zip(bounds[-4:-1], bounds[-3:]))
         self.items = []
-        for (name, _), a, b in zip(wordings, bounds[:-1], bounds[1:], strict=True):
+        for (name, text), a, b in zip(wordings, bounds[:-4], bounds[1:-3], strict=True):
             own = numbers[a:b]
             held = np.zeros(len(self.vocabulary) + 1, np.int32)
             held[own] = 1
-            self.items.append((name, own.tolist(), held, math.ceil(coverage * len(own))))
+            words, names = re.findall("[a-z0-9]+", text.lower()), []
+            for found in re.finditer(NAMES, " ".join(words)):
+                first = found.string.count(" ", 0, found.start())
+                places = range(first, first + found[0].count(" ") + 1)
+                names.append((places, {j for j in places if words[j] not in OPTIONAL}, len(words[places[-1]])))
+            telling = sorted({int(own[j]) for _, needed, _ in names for j in needed})
+            self.items.append((name, own.tolist(), held, math.ceil(coverage * len(own)), names, telling))
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, at + 1, 0)
 
-    def notices(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, str, float, list[int]]]:
-        """Text, license, coverage and matched words of every wording found; ``bounds`` are the texts' first words."""
-        for name, template, held, enough in self.items:
+    def _same_names(self, words: np.ndarray, places: np.ndarray, end: int, matched: dict[int, int], names: list) -> bool:
+        """Whether every name of a wording stands in the text with no word that makes another license of it."""
+        for own, needed, size in names:
+            if not needed <= matched.keys():
+                return False
+            at = [matched[j] for j in own if j in matched]
+            for i, k in zip(at, at[1:]):
+                for word in words[i + 1 : k].tolist():
+                    if word in self.other:  # the next license of several begins
+                        break
+                    if word in self.changes:
+                        return False
+            last = at[-1]
+            if own[-1] in needed and last + 1 < end and places[last + 1] == places[last] + size + 1 and int(words[last + 1]) in self.digits:
+                return False  # version 2.1 is not version 2
+        return True
+
+    def notices(self, words: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, str, float, list[int]]]:
+        """Text, license, coverage and matched words of every wording found.
+
+        ``places`` are the words' first bytes, ``bounds`` the texts' first words.
+        """
+        counts = np.bincount(words, minlength=len(self.vocabulary) + 1)
+        order = np.argsort(words, kind="stable")
+        ends_at = np.cumsum(counts)
+        for name, template, held, enough, names, telling in self.items:
             width = len(template) + len(template) // 2 + 2
+            starts = np.arange(len(words))
+            if telling:  # only places near the rarest word that must be there
+                rarest = min(telling, key=counts.__getitem__)
+                if not counts[rarest]:
+                    continue
+                near = order[ends_at[rarest] - counts[rarest] : ends_at[rarest]]
+                change = np.zeros(len(words) + 1, np.int32)
+                np.add.at(change, np.maximum(near - width + 1, 0), 1)
+                np.add.at(change, near + 1, -1)
+                starts = np.flatnonzero(np.cumsum(change[:-1]))
             total = np.concatenate([[0], np.cumsum(held[words])])
-            ends = np.minimum(np.arange(len(words)) + width, len(words))
-            inside = total[ends] - total[:-1]
-            starts, done = np.flatnonzero((inside >= enough) & (held[words] > 0)), 0
+            inside = total[np.minimum(starts + width, len(words))] - total[starts]
+            starts, done = starts[(inside >= enough) & (held[words[starts]] > 0)], 0
             while (at := int(np.searchsorted(starts, done))) < len(starts):
                 start = done = int(starts[at])
                 doc = int(np.searchsorted(bounds, start, "right")) - 1
@@ -98,11 +142,12 @@ class Templates:
                     pairs = align(words[start : min(start + width, bounds[doc + 1])].tolist(), template)
                     if len(pairs) < enough:
                         break
-                    start += pairs[0][0]
+                    matched = [start + i for i, _ in pairs]
+                    start = matched[0]
                 else:
-                    matched = [start + i - pairs[0][0] for i, _ in pairs]
-                    done = matched[-1]
-                    yield doc, name, len(pairs) / len(template), matched
+                    if self._same_names(words, places, int(bounds[doc + 1]), {j: i for i, (_, j) in zip(matched, pairs)}, names):
+                        done = matched[-1]
+                        yield doc, name, len(pairs) / len(template), matched
                 done += 1
 
 
@@ -132,7 +177,9 @@ def license_notices(
     A wording can stand only where enough of its words are close together.
     Those places are found by counting, over all of every text, and aligned word
     by word.  Case, punctuation and line breaks make no difference.  Of wordings
-    that overlap, the one that fits best counts.
+    that overlap, the one that fits best counts.  The license's name and version
+    must be the same, so notices of licenses or versions that ``licenses`` lacks
+    are not reported under a similar name.
 
     Null and empty texts have no notices.  Repeated rows and rows with a null
     id each give their own.
@@ -144,7 +191,7 @@ def license_notices(
             for part, texts in pieces(batch, "text"):
                 hashes, places, bounds = word_places(texts, ENDS_WORD)
                 found: dict[int, list[tuple[str, float, list[int]]]] = {}
-                for doc, *item in templates.notices(templates.number(hashes), bounds):
+                for doc, *item in templates.notices(templates.number(hashes), places, bounds):
                     found.setdefault(doc, []).append(tuple(item))
                 data, ends = column_bytes(texts)
                 ids, rows = part.column(0), []

@@ -58,5 +58,46 @@ def test_notices_are_found_where_they_stand(spark):
     assert all(r.coverage >= 0.8 for r in found)
 
 
+def test_similar_notices_keep_their_own_names(spark):
+    header = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public
+    License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+    conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+    the following disclaimer in the documentation and/or other materials provided with the distribution."""
+    endorse = """ 3. Neither the name of Some Company nor the names of its contributors may be used to endorse or promote products
+    derived from this software without specific prior written permission."""
+    expected = {
+        "Licensed under the Mozilla Public License": [],
+        "Licensed under the Eclipse Public License": [],
+        "Licensed under the MIT-0 License": [],
+        "Licensed under the MIT or Apache 2.0 License": ["MIT"],
+        "Licensed under the GNU General Public License v2": ["GPL-2.0"],
+        "Licensed under the GNU General Public License (GPL), version 3": ["GPL-3.0"],
+        "Licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "Licensed under the Mozilla Public License, version 2.0": ["MPL-2.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Licensed under the Apache License, Version 2.1": [],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY 2.5": [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "Released under the BSD 2-Clause License": ["BSD-2-Clause"],
+        header.format("", 2): ["GPL-2.0"],
+        header.format("", 3): ["GPL-3.0"],
+        header.format("Lesser ", 2.1): ["LGPL-2.1"],
+        header.format("Affero ", 3): ["AGPL-3.0"],
+        bsd: ["BSD-2-Clause"],
+        bsd + endorse: ["BSD-3-Clause"],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {text: [] for text in expected}
+    for r in license_notices(docs).collect():
+        found[list(expected)[r.doc_id]].append(r.license)
+    assert found == expected
+
+
 def test_empty_table(spark):
     assert license_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
