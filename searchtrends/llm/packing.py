@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrends.llm.groups import whole_groups
-from searchtrends.llm.shingles import mix, pieces, shingle_hashes
+from searchtrends.llm.near_dedup import near_duplicates
+from searchtrends.llm.shingles import pieces
 from searchtrends.llm.tokens import WordEncoder
 from searchtrends.llm.workers import per_worker
 from searchtrends.sources.staging import stage
@@ -103,21 +104,15 @@ def pack(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capacity:
 
 
 def _measured(model: str):
-    """Tokens of each text with its end mark, and its smallest shingle hash, which copies share."""
+    """Tokens of each text with its end mark, in place of the text."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = per_worker(WordEncoder, model)
         for batch in batches:
             for part, texts in pieces(batch, "text"):
                 sizes = np.diff(encoder.encode(texts)[1]) + 1
-                shingles, bounds = shingle_hashes(texts)
-                some = np.flatnonzero(np.diff(bounds))
-                clusters = np.zeros(len(texts), np.uint64)
-                if len(some):
-                    clusters[some] = np.minimum.reduceat(mix(shingles), bounds[some]) | np.uint64(1)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(clusters.view(np.int64)), pa.array(sizes, pa.int64())],
-                    names=["doc_id", "source", "cluster", "n_tokens"],
+                    [part.column(0), part.column(1), part.column(2), pa.array(sizes, pa.int64())], names=["doc_id", "source", "content", "n_tokens"]
                 )
 
     return measure
@@ -152,16 +147,23 @@ def packed_sequences(
     of every row is in exactly one sequence.
 
     Each document goes where it leaves the least room among the sequences that
-    hold no copy of it and nothing from its source (see ``pack``).  Texts count
-    as copies if their smallest shingle hash is the same: exact copies always,
-    near copies with a chance equal to their similarity.  Texts are read once;
-    what is packed are their lengths, in groups of about 5,000 documents dealt
-    out at random, so a large source or cluster is spread over all groups.
-    Null sources count as one source, repeated rows as copies.
+    hold no copy of it and nothing from its source (see ``pack``).  Copies are
+    the groups of ``near_duplicates``: texts that share three quarters of their
+    five-word shingles, directly or through others.  What is packed are
+    lengths, in groups of about 5,000 documents dealt out at random, so a large
+    source or cluster is spread over all groups.  Null sources count as one
+    source, repeated rows as copies; texts without words are no copies.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(source_col).alias("source"), F.col(text_col).alias("text"))
-    measured = stage(texts.mapInArrow(_measured(model), "doc_id long, source long, cluster long, n_tokens long"), "document-sizes")
+    doc_id, text = F.col(id_col).cast("long"), F.col(text_col)
+    # ids may be null or repeated, so rows are known by what they hold
+    content = F.when(text.rlike(r"[^\x09-\x0d ]"), F.xxhash64(doc_id, text))
+    texts = docs.select(doc_id.alias("doc_id"), F.xxhash64(source_col).alias("source"), content.alias("content"), text.alias("text"))
+    measured = stage(texts.mapInArrow(_measured(model), "doc_id long, source long, content long, n_tokens long"), "document-sizes")
     groups = -(-measured.count() // GROUP_ROWS) or 1
-    dealt = measured.withColumn("bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    near = near_duplicates(texts.where("content IS NOT NULL"), "content", "text").where("NOT kept")
+    near = near.select(F.col("doc_id").alias("content"), "component_id").distinct()
+    cluster = F.coalesce(F.coalesce("component_id", "content").bitwiseOR(F.lit(1)), F.lit(0))
+    clustered = measured.join(near, "content", "left").select("doc_id", "source", cluster.alias("cluster"), "n_tokens")
+    dealt = stage(clustered, "document-clusters").withColumn("bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     dealt = dealt.repartition("bucket").sortWithinPartitions("bucket", F.desc("n_tokens"), "doc_id")
     return dealt.mapInArrow(_packed(capacity), "doc_id long, first_token long, n_tokens long, bin_id long, offset long")

@@ -60,6 +60,20 @@ def test_every_token_is_placed_once(spark):
     assert all(sum(n for _, n in p) == expected[i] for i, p in pieces.items())
 
 
+def test_near_copies_stay_apart(spark):
+    r, rows = random.Random(5), []
+    for group in range(150):
+        words = ["".join(r.choice("aeioklmnrst") for _ in range(6)) for _ in range(60)]
+        for copy in range(3):
+            rows.append((3 * group + copy, " ".join([*words[:30], f"copy{copy}", *words[31:]]), f"source {3 * group + copy}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    held = defaultdict(list)
+    for p in packing.packed_sequences(docs, open(MODEL).read(), 2048).collect():
+        held[p.bin_id].append(p.doc_id // 3)
+    assert max(map(len, held.values())) > 3
+    assert all(len(groups) == len(set(groups)) for groups in held.values())
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert packing.packed_sequences(docs, open(MODEL).read()).count() == 0
