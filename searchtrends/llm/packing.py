@@ -62,10 +62,10 @@ class OpenBins:
 
 
 def _source_bits(sources: np.ndarray, bins: int) -> dict[int, tuple[int, int]]:
-    """First bit and number of bits of each source, so that no bit has more items than half the bins to expect."""
+    """First bit and number of bits of each source, as few as can do when no bin holds two items of a bit."""
     bits, first = {}, 0
     for source, n in Counter(sources.tolist()).items():
-        share = -(-2 * n // bins)
+        share = -(-n // bins)
         bits[source] = first, share
         first += share
     return bits

@@ -60,6 +60,15 @@ def test_every_token_is_placed_once(spark):
     assert all(sum(n for _, n in p) == expected[i] for i, p in pieces.items())
 
 
+def test_large_source_is_dealt_out_evenly():
+    r = random.Random(7)
+    sizes, sources = np.array([r.randint(50, 950) for _ in range(1000)]), np.array([0 if i % 3 == 0 else i for i in range(1000)])
+    held = defaultdict(int)
+    for i, *_, b, _ in packing.pack(sizes, sources, np.arange(1000), 4096):
+        held[b] += sources[i] == 0
+    assert max(held.values()) <= -(-sum(sources == 0) // (sizes.sum() // 4096))
+
+
 def test_near_copies_stay_apart(spark):
     r, rows = random.Random(5), []
     for group in range(150):
