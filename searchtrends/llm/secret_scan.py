@@ -18,8 +18,19 @@ from searchtrends.sources.staging import stage
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-#: A string that could be a key: at least 20 characters with a letter and a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+
+
+def _candidate(joins: str) -> str:
+    """A string that could be a key: 20 or more letters, digits and ``joins``, with a letter and a digit; ``=`` only pads its end."""
+    return (
+        rf"(?<![A-Za-z0-9{joins}])(?=[A-Za-z{joins}]*[0-9])(?=[0-9{joins}]*[A-Za-z])[A-Za-z0-9{joins}]{{20,}}"
+        r"(?:=+(?![A-Za-z0-9+/_=-]))?"
+    )
+
+
+CANDIDATE = _candidate("+/_-")
+#: The same between slashes, which stand in keys as well as between the parts of a path.
+PART = _candidate("+_-")
 KINDS = ("assign", "access", "hex", "random")
 #: Encodings by the characters they use, narrowest first; the order of characters gives their values.
 ALPHABETS = {
@@ -127,7 +138,9 @@ def find_secrets(
       characters are spread evenly over its alphabet (chi-squared), change
       between letters, capitals and digits as often as chance would (runs), and do
       not depend on the one before (serial correlation), and that has too few
-      repeated characters to be words.  Over all strings tested, the expected
+      repeated characters to be words.  A name before ``=`` is no part of the
+      string.  Strings with slashes are tested as a whole and part by part, and
+      the whole is reported if both pass.  Over all strings tested, the expected
       share of false ones among those reported is at most ``false_share``.
 
     A null or empty text has no spans; repeated rows and rows with a null id
@@ -143,7 +156,7 @@ def find_secrets(
         ).alias("assign"),
         _spans(text, ACCESS, 1).alias("access"),
         _spans(text, HEX, 2).alias("hex"),
-        _spans(text, CANDIDATE, 3).alias("open"),
+        F.array_union(_spans(text, CANDIDATE, 3), _spans(text, PART, 3)).alias("open"),
     ).select("id", "row", "text_hash", F.concat("assign", "access", "hex").alias("base"), "open")
     free = F.filter("open", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
     found = stage(found.withColumn("open", free), "secret-candidates")
@@ -155,6 +168,8 @@ def find_secrets(
         .groupBy(F.col("row").alias("_row"))
         .agg(F.collect_list("span").alias("more"))
     )
+    around = lambda x, y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]) & (x["match"] != y["match"])
+    random = random.withColumn("more", F.filter("more", lambda x: ~F.exists("more", lambda y: around(x, y))))
     spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPANS))))
     return found.join(random, F.col("row") == F.col("_row"), "left").select("id", "text_hash", spans.alias("spans"))
 
