@@ -13,11 +13,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrends.llm.collocations import collocations
 from searchtrends.llm.exact_dedup import exact_duplicates
 from searchtrends.llm.license_scan import license_notices
 from searchtrends.llm.line_dedup import dedup_lines
 from searchtrends.llm.near_dedup import near_duplicates
 from searchtrends.llm.packing import packed_sequences
+from searchtrends.llm.repeated_passages import drop_repeated_passages
 from searchtrends.llm.secret_scan import KINDS, find_secrets, span_text
 from searchtrends.llm.sentence_pieces import decode_pieces, encode_pieces
 from searchtrends.llm.token_store import read_documents, write_tokens
@@ -108,3 +110,14 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(span_text(known), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def phrase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language in ``documents`` whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that stand elsewhere too."""
+    cleaned = drop_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
