@@ -21,7 +21,7 @@ from searchtrends.llm.near_dedup import near_duplicates
 from searchtrends.llm.packing import packed_sequences
 from searchtrends.llm.repeated_passages import drop_repeated_passages
 from searchtrends.llm.secret_scan import KINDS, find_secrets, span_text
-from searchtrends.llm.sentence_pieces import decode_pieces, encode_pieces
+from searchtrends.llm.sentence_pieces import encode_pieces
 from searchtrends.llm.token_store import read_documents, write_tokens
 from searchtrends.llm.toxicity import ToxicityModel
 from searchtrends.llm.vector_dedup import near_vectors
@@ -85,8 +85,8 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all ``documents`` with a SentencePiece model and decode them again."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    encoded = encode_pieces(read_table(spark, folder, "documents"), model).withColumn("ids_crc32", F.crc32("ids"))
-    return decode_pieces(encoded, model).select("doc_id", "n_tokens", "ids_crc32", "n_differing", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = encode_pieces(read_table(spark, folder, "documents"), model, decode=True)
+    return encoded.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "n_differing", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:

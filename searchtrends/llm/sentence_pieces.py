@@ -63,6 +63,13 @@ class PieceModel:
         if self.kind not in (UNIGRAM, BPE) or not self.escape:
             raise ValueError("only unigram and BPE models with escaped white space are supported")
 
+    def normalizer(self) -> normalizers.Normalizer:
+        """What the model does to a text before it looks for pieces."""
+        steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
+        steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")] if self.squeeze else []
+        steps += [normalizers.Prepend(SPACE)] if self.dummy_prefix else []
+        return normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
+
     def tokenizer(self, normalize: bool = True) -> Tokenizer:
         """The model rebuilt for the tokenizers library; without ``normalize`` it takes text that is normalised already."""
         ids = {p: i for i, (p, _, _) in enumerate(self.pieces)}
@@ -77,17 +84,14 @@ class PieceModel:
             model = models.BPE(ids, merges, unk_token=self.pieces[unknown][0], fuse_unk=True, byte_fallback=has_bytes)
         out = Tokenizer(model)
         if normalize:
-            steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
-            steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")] if self.squeeze else []
-            steps += [normalizers.Prepend(SPACE)] if self.dummy_prefix else []
-            out.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
+            out.normalizer = self.normalizer()
         strip = [decoders.Strip(" ", 1, 0)] if self.dummy_prefix else []
         out.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
         return out
 
 
 class PieceEncoder:
-    """Encodes texts, each distinct word once, and compares each with the original library.
+    """Encodes texts with the rebuilt tokenizer, each distinct word once, and compares each with the original library.
 
     No piece of the usual models holds a line end or white space after
     another character, so texts can be cut there.  A model with such a piece gets
@@ -96,7 +100,7 @@ class PieceEncoder:
 
     def __init__(self, data: bytes, limit: int = 400_000):
         self.model, self.limit = PieceModel(data), limit
-        self.whole, self.inner = self.model.tokenizer(), self.model.tokenizer(normalize=False)
+        self.rebuilt, self.normalizer = self.model.tokenizer(normalize=False), self.model.normalizer()
         # fields that come later replace earlier ones: no dummy prefix, white space as it is
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data + b"\x1a\x04\x18\x00\x20\x00")
         normal = [p for p, _, kind in self.model.pieces if kind in (NORMAL, USER)]
@@ -107,19 +111,19 @@ class PieceEncoder:
 
     def _normal(self, text: str) -> str:
         if self.model.charsmap or self.model.squeeze:
-            return self.whole.normalizer.normalize_str(text)
+            return self.normalizer.normalize_str(text)
         return (SPACE if self.model.dummy_prefix and text else "") + text.replace(" ", SPACE)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words on all threads with both libraries; where they differ, the original's ids count."""
+        """Encode words on all threads with both libraries; the rebuilt tokenizer's ids count."""
         for at in range(0, len(words), 4096):  # the libraries' own results are large
             batch = words[at : at + 4096]
-            rebuilt = self.inner.encode_batch_fast(batch, add_special_tokens=False)
+            rebuilt = self.rebuilt.encode_batch_fast(batch, add_special_tokens=False)
             original = self.original.encode([w.replace(SPACE, " ") for w in batch])
             for word, own, ids in zip(batch, rebuilt, original, strict=True):
                 if own.ids != ids:
                     self.differing.add(word)
-                self.known[word] = np.array(ids, "<u4").tobytes()
+                self.known[word] = np.array(own.ids, "<u4").tobytes()
 
     def encode_all(self, texts: Iterable[str]) -> list[tuple[bytes, int]]:
         """Ids of each text (little-endian unsigned 32-bit), and for how many of its words the two libraries differ."""
@@ -134,25 +138,18 @@ class PieceEncoder:
         return [(b"".join(map(known.__getitem__, words)), sum(w in differing for w in words) if differing else 0) for words in split]
 
 
-class PieceDecoder:
-    """Turns ids back into text."""
-
-    def __init__(self, data: bytes):
-        model = PieceModel(data)
-        self.dummy_prefix = model.dummy_prefix
-        self.bytes = [bytes([int(p[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.encode() for p, _, kind in model.pieces]
-
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode(errors="replace").replace(SPACE, " ")
-        return text[1:] if self.dummy_prefix and text[:1] == " " else text
+def decoded(tokenizer: Tokenizer, ids: bytes) -> str:
+    """Text of little-endian unsigned 32-bit ids."""
+    return tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """Encode every text: ``doc_id, ids`` (binary, little-endian unsigned 32-bit), ``n_tokens, n_differing``.
 
-    ``model`` is the content of a SentencePiece model file.  ``n_differing`` counts
-    the words for which the rebuilt tokenizer and the original disagree; the
-    original's ids are returned for them.  A null or empty text has no ids.
+    ``model`` is the content of a SentencePiece model file, rebuilt for the
+    tokenizers library.  ``n_differing`` counts the words for which the
+    original library has other ids.  With ``decode``, the ids are decoded
+    again in the same pass, to a fifth column ``decoded``.  A null or empty text has no ids.
     Repeated rows and null ids come back as they are.
     """
 
@@ -162,23 +159,23 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
             for part, texts in pieces(batch, "text"):
                 ids, differing = zip(*encoder.encode_all(texts.to_pylist()), strict=True)
                 sizes = [len(x) // 4 for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()), pa.array(differing, pa.int64())],
-                    names=["doc_id", "ids", "n_tokens", "n_differing"],
-                )
+                columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.binary()), "n_tokens": pa.array(sizes, pa.int64()), "n_differing": pa.array(differing, pa.int64())}
+                if decode:
+                    columns["decoded"] = pa.array([decoded(encoder.rebuilt, x) for x in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary, n_tokens long, n_differing long")
+    return texts.mapInArrow(encode, "doc_id long, ids binary, n_tokens long, n_differing long" + ", decoded string" * decode)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Replace ``ids`` of ``encode_pieces`` by their ``text``; other columns stay.  Null ids give a null text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = PieceDecoder(model)
+        tokenizer = PieceModel(model).tokenizer(normalize=False)
         for batch in batches:
             at = batch.schema.get_field_index("ids")
-            texts = [None if x is None else decoder.decode(np.frombuffer(x.as_buffer() or b"", "<u4")) for x in batch.column(at)]
+            texts = [None if x is None else decoded(tokenizer, x) for x in batch.column(at).to_pylist()]
             yield batch.set_column(at, "text", pa.array(texts, pa.string()))
 
     fields = [("text string" if f.name == "ids" else f"`{f.name}` {f.dataType.simpleString()}") for f in encoded.schema]

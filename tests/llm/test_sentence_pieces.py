@@ -3,7 +3,7 @@ import os
 import numpy as np
 import sentencepiece
 
-from searchtrends.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
+from searchtrends.llm.sentence_pieces import PieceEncoder, decode_pieces, decoded, encode_pieces
 
 MODEL = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
 TEXTS = [None, "", " ", "  two  spaces ", "\n\na\nb\r\n\tc", "déjà vu — 漢字 😀​", "▁ already", "<s> </s> <unk> <0x41>", "x" * 5000, "words and words " * 20_000, "A,b.c; d'e"]
@@ -20,19 +20,21 @@ def test_round_trip_and_ids_of_the_original(spark):
     for r in found:
         assert np.frombuffer(r.ids, "<u4").tolist() == original.encode(texts[r.doc_id])
         assert r.n_tokens == len(r.ids) // 4
-    decoded = {r.doc_id: r.text for r in decode_pieces(encoded, MODEL).collect()}
-    assert decoded == {i: t.replace("▁", " ") for i, t in texts.items()}
+    expected = {i: t.replace("▁", " ") for i, t in texts.items()}
+    assert {r.doc_id: r.text for r in decode_pieces(encoded, MODEL).collect()} == expected
+    assert {r.doc_id: r.decoded for r in encode_pieces(docs, MODEL, decode=True).collect()} == expected
 
 
 def test_rebuilt_tokenizer_agrees_on_whole_texts():
     encoder = PieceEncoder(MODEL, limit=10)
+    whole = encoder.model.tokenizer()
     texts = [t for t in TEXTS if t and len(t) < 1000]
     for text, (ids, _) in zip(texts, encoder.encode_all(texts), strict=True):
+        assert decoded(encoder.rebuilt, ids) == text.replace("▁", " ")
         ids = np.frombuffer(ids, "<u4")
-        assert PieceDecoder(MODEL).decode(ids) == text.replace("▁", " ")
         if "<" not in text:
-            assert encoder.whole.encode(text, add_special_tokens=False).ids == ids.tolist()
-            assert encoder.whole.decode(ids.tolist()) == text.replace("▁", " ")
+            assert whole.encode(text, add_special_tokens=False).ids == ids.tolist()
+            assert whole.decode(ids.tolist()) == text.replace("▁", " ")
 
 
 def test_empty_table(spark):
