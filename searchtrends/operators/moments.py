@@ -69,9 +69,12 @@ def bucket_stats(bucketed: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
     return stats
 
 
-def slopes_from_bucket_stats(stats: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
-    """One row ``key, n, slope`` per key with at least one rate point, zero rule included."""
-    across = Window.partitionBy("key").orderBy("bucket")
+def _merge_terms(stats: DataFrame, series: list[str], scale: float) -> DataFrame:
+    """What each bucket adds to the moments of its series: points ``mb``, rate sum ``sb`` and co-moment ``term``.
+
+    The point between a bucket's last instant and the first one of the next bucket counts for the earlier bucket.
+    """
+    across = Window.partitionBy(*series).orderBy("bucket")
     with_next = stats.select(
         "*",
         F.coalesce(F.sum("n_instants").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
@@ -86,31 +89,48 @@ def slopes_from_bucket_stats(stats: DataFrame, scale: float = RATE_SCALE) -> Dat
     # Add the boundary point at local index m by a one-point update of (count, means, co-moment).
     m2 = F.when(has_next, m + 1).otherwise(m)
     sum2 = F.when(has_next, F.col("sum_y") + y_b).otherwise(F.col("sum_y"))
-    mean_y2 = sum2 / m2
-    c2 = F.when(has_next, F.col("c") + ((m + 1) / 2) * (y_b - mean_y2)).otherwise(F.col("c"))
+    c2 = F.when(has_next, F.col("c") + ((m + 1) / 2) * (y_b - sum2 / m2)).otherwise(F.col("c"))
     # Global mean index of the bucket's points: its first instant's index plus the local mean.
     mean_x2 = F.col("offset").cast("double") + (m2 - 1) / 2
-    buckets = with_next.select("key", m2.alias("mb"), sum2.alias("sb"), c2.alias("cb"), mean_x2.alias("xb")).where(
-        F.col("mb") > 0
+    buckets = with_next.select(*stats.columns, m2.alias("mb"), sum2.alias("sb"), c2.alias("cb"), mean_x2.alias("xb"))
+
+    per_series = Window.partitionBy(*series)
+    n = F.sum("mb").over(per_series)
+    mean_y = F.sum("sb").over(per_series) / n
+    term = F.col("cb") + F.col("mb") * (F.col("xb") - (n - 1) / 2) * (F.col("sb") / F.col("mb") - mean_y)
+    return buckets.withColumn("term", F.when(F.col("mb") > 0, term).otherwise(F.lit(0.0)))
+
+
+def merge_stats(stats: DataFrame, series: list[str], scale: float = RATE_SCALE) -> DataFrame:
+    """Statistics of neighbouring buckets merged to one row for each ``series`` (columns, the key among them).
+
+    The result has the columns of its input but ``bucket``, and can be merged
+    again: merging in any steps gives the statistics of the whole time span.
+    """
+    return _merge_terms(stats, series, scale).groupBy(*series).agg(
+        F.sum("n_instants").alias("n_instants"),
+        F.sum("n_hits").alias("n_hits"),
+        F.min("first_ts").alias("first_ts"),
+        F.min_by("first_hits", "first_ts").alias("first_hits"),
+        F.max("last_ts").alias("last_ts"),
+        F.max_by("last_hits", "last_ts").alias("last_hits"),
+        F.sum("mb").cast("long").alias("m"),
+        F.sum("sb").alias("sum_y"),
+        F.sum("term").alias("c"),
     )
 
-    per_key = Window.partitionBy("key")
-    n = F.sum("mb").over(per_key)
-    mean_y = F.sum("sb").over(per_key) / n
-    terms = buckets.select(
-        "key",
-        "mb",
-        "sb",
-        (F.col("cb") + F.col("mb") * (F.col("xb") - (n - 1) / 2) * (F.col("sb") / F.col("mb") - mean_y)).alias("term"),
-    )
-    fitted = terms.groupBy("key").agg(
+
+def slopes_from_bucket_stats(stats: DataFrame, scale: float = RATE_SCALE, series: tuple[str, ...] = ("key",)) -> DataFrame:
+    """One row ``key, n, slope`` per key with at least one rate point, zero rule included."""
+    terms = _merge_terms(stats, list(series), scale).where(F.col("mb") > 0)
+    fitted = terms.groupBy(*series).agg(
         F.sum("mb").cast("long").alias("n"),
         (F.sum("sb") / F.sum("mb")).alias("mean_y"),
         F.sum("term").alias("co_moment"),
     )
     nd = F.col("n").cast("double")
     raw = F.when(F.col("n") > 1, F.col("co_moment") / (nd * (nd * nd - 1) / 12))
-    return fitted.select("key", "n", zero_rule(raw, F.col("n"), F.col("mean_y")).alias("slope"))
+    return fitted.select(*series, "n", zero_rule(raw, F.col("n"), F.col("mean_y")).alias("slope"))
 
 
 def slopes_from_events(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, scale: float = RATE_SCALE) -> DataFrame:

@@ -34,14 +34,18 @@ def fittable_keys(totals: DataFrame, min_points: int = 1) -> DataFrame:
     return totals.where(F.col("n") >= F.lit(min_points))
 
 
-def centered_points(points: DataFrame, means: DataFrame) -> DataFrame:
+def centered_points(points: DataFrame, means: DataFrame, block_points: int = 100_000) -> DataFrame:
     """Each point with its deviations ``dx``, ``dy`` from its key's means.
 
     ``sum(dx * dy) / sum(dx * dx)`` per key is the raw least-squares slope.
-    The means table has one row per key; the planner picks the join
-    strategy from its measured size.
+    A key's means are repeated for every ``block_points`` of its points, and
+    points meet them by key and block, so the points of a hot key are dealt
+    out over many tasks.
     """
-    return points.join(means, "key", "inner").select(
+    last_block = F.floor(F.col("mean_x") * 2 / block_points)  # the last x is twice the mean
+    repeated = means.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
+    placed = points.withColumn("block", F.floor(F.col("x") / block_points))
+    return placed.join(repeated, ["key", "block"]).select(
         "key",
         "x",
         "y",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrends.functions.expressions import MS_PER_DAY
-from searchtrends.operators import activity, gaps, rephrasing, report, series, trend
+from searchtrends.operators import activity, gaps, rephrasing, report, rhythm, series, summaries, trend, turning
 from searchtrends.operators.activity import day_of
 from searchtrends.plans.pipeline import search_trends as _rank_events
 from searchtrends.plans.pipeline import slopes_in_range, slopes_of, slopes_per_group, slopes_per_period
@@ -29,6 +29,8 @@ from searchtrends.sources.clicks import normalized_queries as _normalized
 from searchtrends.sources.sinks import write_table
 from searchtrends.sources.staging import output_folder, stage
 
+#: Ranges of days, each without its last one: the whole span, a month, and three that cut months and weeks.
+DAY_RANGES = (("2026-03-02", "2026-06-01"), ("2026-04-01", "2026-05-01"), ("2026-03-11", "2026-05-24"), ("2026-04-17", "2026-05-03"), ("2026-05-20", "2026-05-21"))
 RANK_COLUMNS = ["direction", "rank", "key", "n", "slope"]
 
 
@@ -385,3 +387,28 @@ def search_spelling_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def ordering_task_load(spark: SparkSession, folder: str) -> DataFrame:
     """Instants, ten-minute buckets and largest bucket per key."""
     return activity.ordering_task_load(_events(spark, folder))
+
+
+def trend_slopes_any_range(
+    spark: SparkSession, folder: str, ranges: tuple[tuple[str, str], ...] = DAY_RANGES, out: str | None = None
+) -> DataFrame:
+    """Store summaries of all keys under ``out``, then answer each range of days from them alone."""
+    stored = write_table(summaries.span_summaries(_events(spark, folder)), out or output_folder(spark, "span-summaries"))
+    return summaries.slopes_of_ranges(stored, [(_dt.date.fromisoformat(a), _dt.date.fromisoformat(b)) for a, b in ranges])
+
+
+def rate_quantiles_any_days(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store a sketch of each key's rates per day under ``out``, then compare working days and weekends from them alone."""
+    stored = write_table(summaries.rate_sketches(_events(spark, folder)), out or output_folder(spark, "rate-sketches"))
+    days = F.when(F.weekday("day") < 5, F.lit("weekday")).otherwise(F.lit("weekend"))
+    return summaries.rate_quantiles(stored, days, {"p50": 0.5, "p90": 0.9})
+
+
+def search_rhythms(spark: SparkSession, folder: str) -> DataFrame:
+    """Which searches keep to a time of day or a day of the week, and when they peak."""
+    return rhythm.search_rhythms(_events(spark, folder))
+
+
+def trend_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which each key's daily searches turned, and their slope between them."""
+    return turning.turning_points(_events(spark, folder))

@@ -171,3 +171,21 @@ def test_bucket_moments_agree_with_grouped_regression(spark, bucket_ms):
         assert by_moments[key][0] == n
         assert by_moments[key][1] == pytest.approx(slope, rel=1e-9, abs=1e-9)
     assert by_moments["flat"] == (3, 0.0)
+
+
+def test_points_of_a_hot_key_meet_their_mean_in_many_tasks(spark):
+    rows = [("hot", t) for t in range(4001)] + [(f"k{i}", t) for i in range(50) for t in range(21)]
+    points = series.rate_points(events_df(spark, rows))
+    means = trend.rate_means(trend.rate_totals(points))
+    split = trend.centered_points(points, means, block_points=100)
+    whole = trend.centered_points(points, means)
+    sums = lambda df: {r.key: (r.n, r.x, r.dx) for r in df.groupBy("key").agg(F.count("*").alias("n"), F.sum("x").alias("x"), F.sum(F.abs("dx")).alias("dx")).collect()}
+    assert sums(split) == sums(whole) and sums(split)["hot"][:2] == (4000, 4000 * 3999 // 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shares = trend.centered_points(points, means, block_points=100).where("key = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(shares) >= 6 and max(r["count"] for r in shares) <= 2000
