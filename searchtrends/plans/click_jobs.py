@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrends.functions.expressions import MS_PER_DAY
-from searchtrends.operators import activity, gaps, rephrasing, report, rhythm, series, summaries, trend, turning
+from searchtrends.operators import activity, bursts, gaps, rephrasing, report, rhythm, series, summaries, trend, turning
 from searchtrends.operators.activity import day_of
 from searchtrends.plans.pipeline import search_trends as _rank_events
 from searchtrends.plans.pipeline import slopes_in_range, slopes_of, slopes_per_group, slopes_per_period
@@ -412,3 +412,8 @@ def search_rhythms(spark: SparkSession, folder: str) -> DataFrame:
 def trend_turning_points(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which each key's daily searches turned, and their slope between them."""
     return turning.turning_points(_events(spark, folder))
+
+
+def search_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a search was made much more often than usual."""
+    return bursts.search_bursts(_events(spark, folder))
