@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrends.functions.expressions import MS_PER_DAY
-from searchtrends.operators import activity, bursts, gaps, rephrasing, report, rhythm, series, summaries, trend, turning
+from searchtrends.operators import activity, bursts, gaps, rephrasing, report, rhythm, series, significance, summaries, trend, turning
 from searchtrends.operators.activity import day_of
 from searchtrends.plans.pipeline import search_trends as _rank_events
 from searchtrends.plans.pipeline import slopes_in_range, slopes_of, slopes_per_group, slopes_per_period
@@ -417,3 +417,8 @@ def trend_turning_points(spark: SparkSession, folder: str) -> DataFrame:
 def search_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which a search was made much more often than usual."""
     return bursts.search_bursts(_events(spark, folder))
+
+
+def trend_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which keys' rates rise or fall more steadily than chance would have it."""
+    return significance.trend_significance(series.rate_points(_events(spark, folder)))
