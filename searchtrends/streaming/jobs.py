@@ -24,18 +24,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchtrends.functions.expressions import MS_PER_DAY, ntz_millis
 from searchtrends.operators.activity import day_of
-from searchtrends.operators.moments import BUCKET_STATS_SCHEMA, bucket_stats, slopes_from_bucket_stats
-from searchtrends.operators.series import DEFAULT_BUCKET_MS, bucketed_instants, hits_per_instant, points_from_instants
-from searchtrends.operators.trend import ranked_trends, trend_slopes
+from searchtrends.operators.moments import BUCKET_STATS_SCHEMA, bucket_stats, merge_stats, slopes_from_bucket_stats
+from searchtrends.operators.series import DEFAULT_BUCKET_MS, bucketed_instants, hits_per_instant
+from searchtrends.operators.trend import ranked_trends
 from searchtrends.sources import search_log as sl
 from searchtrends.sources.clicks import click_search_events
-from searchtrends.streaming.batches import read_batches, write_batch
+from searchtrends.streaming.batches import latest_rows, listed_values, read_batches, write_batch, write_latest
 
 EVENTS_SCHEMA = "source_file string, line_no int, key string, ts_ms bigint"
 MALFORMED_SCHEMA = "source_file string, line_no int, line string, reason string"
 UNTIMED_SCHEMA = "source_file string, line_no int, raw_time string, is_header boolean"
 HITS_SCHEMA = "key string, ts_ms bigint, hits bigint"
-SLOPE_UPDATES_SCHEMA = "key string, n bigint, slope double, batch_id bigint"
 DAILY_SCHEMA = "key string, day date, hits bigint, late bigint"
 LATE_SCHEMA = "click_id bigint, key string, ts_ms bigint, day date, ingested_at timestamp_ntz"
 STORED_EVENTS_SCHEMA = EVENTS_SCHEMA + ", event_day string, run int"
@@ -101,35 +100,48 @@ def current_hits(spark: SparkSession, out_root: str) -> DataFrame:
     return deltas.groupBy("key", "ts_ms").agg(F.sum("hits").cast("long").alias("hits"))
 
 
-def _slopes_from_hits(hits: DataFrame) -> DataFrame:
-    return trend_slopes(points_from_instants(hits))
-
-
-def start_trend_refresh(clicks: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_trend_refresh(
+    clicks: DataFrame, out_root: str, checkpoint: str, available_now: bool = True, full_every: int = 50
+) -> StreamingQuery:
     """Keep per-key slopes current as clicks arrive.
 
-    Each batch adds its hit counts, then refits only the keys it touched
-    (a late click renumbers every later point of its key, so the key's
-    whole series is refitted) and writes those slopes as the batch's
-    updates.  ``current_rankings`` reads the latest slope of every key.
+    Hit counts are laid out by the day of the search.  Each batch reads back
+    only the days it touched, sums up the regression moments of the touched keys' days anew, and refits these keys from
+    their stored days.  A late click thus costs one day of its key, not the key's
+    whole series, and a batch costs the same however long the stream has run.
     """
     root = out_root.rstrip("/")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(hits_per_instant(click_search_events(batch)), f"{root}/hits", batch_id)
-        touched = click_search_events(batch).select("key").distinct()
-        hits = current_hits(spark, root).join(touched, "key", "left_semi")
-        write_batch(_slopes_from_hits(hits), f"{root}/slope_updates", batch_id)
+        hits = hits_per_instant(click_search_events(batch)).withColumn("hit_day", _day_number()).withColumn("batch_id", F.lit(batch_id))
+        # Only the batch's own folders are replaced, also when it is tried again.
+        layout = hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hit_day", "batch_id")
+        layout.parquet(f"{root}/hits")
+        stored = spark.read.schema(f"{HITS_SCHEMA}, hit_day int, batch_id bigint").parquet(f"{root}/hits").where(F.col("batch_id") <= batch_id)
+        new = stored.where(F.col("batch_id") == batch_id)
+        # The calendar days of the new hits: at most one for each day of the log's span.
+        days = [r["hit_day"] for r in new.select("hit_day").distinct().collect()]
+        touched = new.select("key", "hit_day").distinct()
+        affected = stored.where(F.col("hit_day").isin(days)).join(touched, ["key", "hit_day"], "left_semi")
+        bucket = F.floor(F.col("ts_ms") / DEFAULT_BUCKET_MS).alias("bucket")
+        instants = affected.groupBy("key", bucket, "ts_ms").agg(F.sum("hits").alias("hits")).repartition("key", "bucket")
+        stats = merge_stats(bucket_stats(instants).withColumn("day", _day_number("first_ts")), ["key", "day"])
+        stats = stats.withColumnRenamed("day", "bucket").withColumn("bucket", F.col("bucket").cast("long"))
+        write_latest(stats, f"{root}/day_stats", ["key", "bucket"], batch_id, full_every)
+        of_keys = latest_rows(spark, f"{root}/day_stats", stats.schema, ["key", "bucket"], batch_id).join(touched.select("key").distinct(), "key", "left_semi")
+        write_latest(slopes_from_bucket_stats(of_keys), f"{root}/slopes", ["key"], batch_id, full_every)
 
     return _start(clicks, each, checkpoint, available_now)
 
 
+def _day_number(ts_ms: str = "ts_ms"):
+    return F.floor(F.col(ts_ms) / MS_PER_DAY).cast("int")
+
+
 def current_slopes(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest slope of every key written by ``start_trend_refresh``."""
-    updates = read_batches(spark, f"{out_root.rstrip('/')}/slope_updates", SLOPE_UPDATES_SCHEMA)
-    latest = updates.groupBy("key").agg(F.max_by(F.struct("n", "slope"), "batch_id").alias("s"))
-    return latest.select("key", F.col("s.n").alias("n"), F.col("s.slope").alias("slope"))
+    return latest_rows(spark, f"{out_root.rstrip('/')}/slopes", SLOPES_SCHEMA, ["key"])
 
 
 def current_rankings(spark: SparkSession, out_root: str, k: int = 10) -> DataFrame:
@@ -298,7 +310,7 @@ def _latest(spark: SparkSession, path: str, schema: str, keys: list[str], run: i
 
 def _finished_runs(spark: SparkSession, root: str) -> int:
     """Number of the last finished run, 0 before the first."""
-    return max(map(int, _listed_values(spark, f"{root}/files", "run")), default=0)
+    return max(map(int, listed_values(spark, f"{root}/files", "run")), default=0)
 
 
 def refreshed_slopes(spark: SparkSession, state_root: str) -> DataFrame:
@@ -306,15 +318,3 @@ def refreshed_slopes(spark: SparkSession, state_root: str) -> DataFrame:
     root = state_root.rstrip("/")
     run = _finished_runs(spark, root)
     return _latest(spark, f"{root}/slopes", SLOPES_SCHEMA, ["key"], run) if run else spark.createDataFrame([], SLOPES_SCHEMA)
-
-
-def _listed_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders directly under ``path`` (none when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    prefix = column + "="
-    names = [st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
-    return [n[len(prefix):] for n in names if n.startswith(prefix)]

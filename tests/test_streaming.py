@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -11,6 +12,7 @@ from searchtrends.plans.pipeline import search_trends, slopes_of
 from searchtrends.sources import search_log as sl
 from searchtrends.sources.clicks import click_search_events
 from searchtrends.streaming import jobs
+from searchtrends.streaming.batches import latest_rows, write_latest
 
 CLICK_SCHEMA = (
     "click_id bigint, user_hash string, sku string, category string, query string, query_time timestamp_ntz, "
@@ -63,7 +65,7 @@ def test_click_streams_survive_a_restart(spark, scratch):
         s = jobs.read_landed(spark, pattern, schema, 1)
         jobs.start_click_dedup(s, os.path.join(scratch, "dedup"), os.path.join(scratch, "ck-dedup")).awaitTermination()
         s = jobs.read_landed(spark, pattern, schema, 1)
-        jobs.start_trend_refresh(s, os.path.join(scratch, "trends"), os.path.join(scratch, "ck-trends")).awaitTermination()
+        jobs.start_trend_refresh(s, os.path.join(scratch, "trends"), os.path.join(scratch, "ck-trends"), full_every=2).awaitTermination()
         s = jobs.read_landed(spark, pattern, schema, 1)
         jobs.start_daily_hits(s, os.path.join(scratch, "daily"), os.path.join(scratch, "ck-daily")).awaitTermination()
 
@@ -138,3 +140,16 @@ def test_log_ingest_and_daily_refresh_equal_batch(spark, scratch):
     # Partial sums of the regression merge in task order, so the last bits may differ.
     assert [(k, n) for k, n, _ in got] == [(k, n) for k, n, _ in want]
     assert all(a[2] == pytest.approx(b[2], rel=1e-12) for a, b in zip(got, want))
+
+
+def test_latest_rows_come_from_one_full_copy_and_later_changes(spark, scratch):
+    table = os.path.join(scratch, "table")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "key string, v int")
+    for batch_id in range(8):
+        write_latest(rows(("a", batch_id), (f"k{batch_id}", 1)), table, ["key"], batch_id, full_every=3)
+    write_latest(rows(("a", 70), ("k7", 2)), table, ["key"], 7, full_every=3)  # tried again
+    read = latest_rows(spark, table, "key string, v int", ["key"])
+    assert {r.key: r.v for r in read.collect()} == {"a": 70, "k7": 2, **{f"k{i}": 1 for i in range(7)}}
+    assert {r.key: r.v for r in latest_rows(spark, table, "key string, v int", ["key"], 4).collect()}["a"] == 4
+    plan = read._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*batch_id#\d+L? > 5\)", plan) and "full/batch_id=5" in plan
