@@ -19,10 +19,13 @@ LONGEST = 5
 #: Characters that end a piece of text, which no phrase crosses, and those that end a word.
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 ENDS_WORD = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
+#: Parts into which the phrases with equal first words are split.
+SPREAD = 16
 BETWEEN_WORDS = r"[ \t.,;:!?\n\x0B\f\r]+"
 STEPS = [f"step{k}" for k in range(1, LONGEST + 1)]
-STEP_TYPE = pa.struct([("state", pa.int32()), ("word", pa.int64()), ("weight", pa.int64())])
-TRANSDUCER = "bucket long, lang string, " + ", ".join(f"{s} array<struct<state:int,word:long,weight:long>>" for s in STEPS)
+#: Per state of an automaton: how many words may follow, the word that led to it, and how often.
+STEP_TYPE = pa.struct([("arcs", pa.int32()), ("word", pa.int64()), ("weight", pa.int64())])
+TRANSDUCER = "bucket long, lang string, " + ", ".join(f"{s} array<struct<arcs:int,word:long,weight:long>>" for s in STEPS)
 
 
 def follow(state: np.ndarray, word: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -42,7 +45,7 @@ def _opening(words: list[np.ndarray]) -> np.ndarray:
 
 
 def _transducers(shortest: int, longest: int, ranges: int, known: np.ndarray, pairs: np.ndarray | None):
-    """Count the phrases of a batch of texts in an automaton, cut into ranges by the hash of their first ``shortest`` words."""
+    """Count the phrases of a batch of texts in an automaton, cut into ranges by the hash of their first words."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,19 +65,20 @@ def _transducers(shortest: int, longest: int, ranges: int, known: np.ndarray, pa
                 if not len(at):
                     continue
                 names, lang = np.unique(np.array(part["lang"].to_pylist()), return_inverse=True)
-                start = (_opening([words[at + k] for k in range(shortest)]) % np.uint64(ranges)).astype(np.int64)
+                spread = mix(words[at + shortest - 1]) % np.uint64(SPREAD)
+                start = (mix(_opening([words[at + k] for k in range(shortest - 1)]) + spread) % np.uint64(ranges)).astype(np.int64)
                 roots, state = np.unique(start * len(names) + lang[text[at]], return_inverse=True)
-                root, columns = np.arange(len(roots)), []
-                offsets = np.arange(len(roots) + 1)
+                root, levels = np.arange(len(roots)), []
                 for k in range(LONGEST):
                     going = (size[at] > k) & (k < longest)
                     at = at[going]
                     state, before, word, weight = follow(state[going], words[at + k], np.ones(len(at)))
-                    root = root[before]
-                    values = [pa.array((before - offsets[root]).astype(np.int32)), pa.array(word.view(np.int64)), pa.array(weight)]
-                    offsets = np.searchsorted(root, np.arange(len(roots) + 1))
-                    steps = pa.StructArray.from_arrays(values, fields=list(STEP_TYPE))
-                    columns.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), steps))
+                    levels.append((before, root := root[before], word, weight))
+                columns = []
+                for k, (_, root, word, weight) in enumerate(levels):
+                    arcs = np.bincount(levels[k + 1][0], minlength=len(root)) if k + 1 < LONGEST else np.zeros(len(root))
+                    steps = pa.StructArray.from_arrays([pa.array(arcs.astype(np.int32)), pa.array(word.view(np.int64)), pa.array(weight)], fields=list(STEP_TYPE))
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(root, np.arange(len(roots) + 1)).astype(np.int32)), steps))
                 yield pa.RecordBatch.from_arrays([pa.array(roots // len(names)), pa.array(names[roots % len(names)].tolist()), *columns], names=["bucket", "lang", *STEPS])
 
     return build
@@ -87,14 +91,11 @@ def _united(shortest: int, least: int):
         for table, bounds in whole_groups(batches):
             state = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             group, path = np.arange(len(bounds) - 1), []
-            offsets = np.arange(len(table) + 1)
+            arcs = np.diff(table[STEPS[0]].combine_chunks().offsets.to_numpy())
             for k, name in enumerate(STEPS, 1):
-                lists = table[name].combine_chunks()
-                steps, ends = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-                row = np.repeat(np.arange(len(table)), np.diff(ends))
-                before, word, weight = (steps.field(i).to_numpy() for i in range(3))
-                state, before, word, weight = follow(state[offsets[row] + before], word, weight)
-                offsets, group = ends, group[before]
+                following, word, weight = (table[name].combine_chunks().flatten().field(i).to_numpy() for i in range(3))
+                state, before, word, weight = follow(np.repeat(state, arcs), word, weight)
+                arcs, group = following, group[before]
                 path = [*(p[before] for p in path), word]
                 often = np.flatnonzero(weight >= least)
                 if k < shortest or not len(often):
@@ -121,7 +122,7 @@ def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _phrases(texts: DataFrame, shortest: int, longest: int, least: int, known: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
     """Phrases of ``shortest`` to ``longest`` words that occur ``least`` times: ``lang, words`` (hashes), ``n, pair``."""
-    ranges = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     built = texts.mapInArrow(_transducers(shortest, longest, ranges, known, pairs), TRANSDUCER)
     united = by_bucket(built.withColumn("bucket", F.xxhash64("bucket", "lang")))
     return stage(united.mapInArrow(_united(shortest, least), "lang string, words array<long>, n long, pair long"), "phrase-counts")
