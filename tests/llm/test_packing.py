@@ -20,8 +20,11 @@ def test_no_bin_is_tighter_than_the_one_chosen():
         rooms, held = defaultdict(lambda: 100), defaultdict(set)
         for i, _, size, b, offset in found:
             fits = [x for x in rooms if rooms[x] >= size and not held[x] & {("c", clusters[i])}]
-            assert offset == 100 - rooms[b] and rooms[b] >= size and ("c", clusters[i]) not in held[b]
-            assert b not in fits or rooms[b] >= min(rooms[x] for x in fits)
+            if fits:
+                assert b in fits and rooms[b] == min(rooms[x] for x in fits)
+            else:
+                assert b not in rooms
+            assert offset == 100 - rooms[b]
             rooms[b] -= size
             held[b].add(("c", clusters[i]))
 
