@@ -22,10 +22,11 @@ ENDS_WORD = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 #: Parts into which the phrases with equal first words are split.
 SPREAD = 16
 BETWEEN_WORDS = r"[ \t.,;:!?\n\x0B\f\r]+"
-STEPS = [f"step{k}" for k in range(1, LONGEST + 1)]
-#: Per state of an automaton: how many words may follow, the word that led to it, and how often.
-STEP_TYPE = pa.struct([("arcs", pa.int32()), ("word", pa.int64()), ("weight", pa.int64())])
-TRANSDUCER = "bucket long, lang string, " + ", ".join(f"{s} array<struct<arcs:int,word:long,weight:long>>" for s in STEPS)
+#: What an automaton holds for each state reached by a phrase's first, second, ... word: how many words may follow,
+#: the word that led to it, and how often.  Lists of plain numbers take a third of the space of lists of structs.
+FIELDS = {"arcs": pa.int32(), "word": pa.int64(), "weight": pa.int32()}
+COLUMNS = [f"{name}{k}" for k in range(1, LONGEST + 1) for name in FIELDS]
+TRANSDUCER = "bucket long, lang string, " + ", ".join(f"{c} array<{'long' if c.startswith('word') else 'int'}>" for c in COLUMNS)
 
 
 def follow(state: np.ndarray, word: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -77,9 +78,10 @@ def _transducers(shortest: int, longest: int, ranges: int, known: np.ndarray, pa
                 columns = []
                 for k, (_, root, word, weight) in enumerate(levels):
                     arcs = np.bincount(levels[k + 1][0], minlength=len(root)) if k + 1 < LONGEST else np.zeros(len(root))
-                    steps = pa.StructArray.from_arrays([pa.array(arcs.astype(np.int32)), pa.array(word.view(np.int64)), pa.array(weight)], fields=list(STEP_TYPE))
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(root, np.arange(len(roots) + 1)).astype(np.int32)), steps))
-                yield pa.RecordBatch.from_arrays([pa.array(roots // len(names)), pa.array(names[roots % len(names)].tolist()), *columns], names=["bucket", "lang", *STEPS])
+                    starts = pa.array(np.searchsorted(root, np.arange(len(roots) + 1)).astype(np.int32))
+                    values = (arcs, word.view(np.int64), weight)
+                    columns += [pa.ListArray.from_arrays(starts, pa.array(v, kind, safe=False)) for v, kind in zip(values, FIELDS.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(roots // len(names)), pa.array(names[roots % len(names)].tolist()), *columns], names=["bucket", "lang", *COLUMNS])
 
     return build
 
@@ -91,9 +93,9 @@ def _united(shortest: int, least: int):
         for table, bounds in whole_groups(batches):
             state = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             group, path = np.arange(len(bounds) - 1), []
-            arcs = np.diff(table[STEPS[0]].combine_chunks().offsets.to_numpy())
-            for k, name in enumerate(STEPS, 1):
-                following, word, weight = (table[name].combine_chunks().flatten().field(i).to_numpy() for i in range(3))
+            arcs = np.diff(table["word1"].combine_chunks().offsets.to_numpy())
+            for k in range(1, LONGEST + 1):
+                following, word, weight = (table[f"{name}{k}"].combine_chunks().flatten().to_numpy() for name in FIELDS)
                 state, before, word, weight = follow(np.repeat(state, arcs), word, weight)
                 arcs, group = following, group[before]
                 path = [*(p[before] for p in path), word]
