@@ -157,14 +157,6 @@ def rate_points(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, scale: fl
     return pairs.select("key", F.col("idx").alias("x"), rate_expr(scale).alias("y"))
 
 
-def points_from_instants(
-    instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, scale: float = RATE_SCALE
-) -> DataFrame:
-    """Instants ``(key, ts_ms, hits)`` to points ``(key, x, y)``."""
-    pairs = adjacent_instants(instants, bucket_ms)
-    return pairs.select("key", F.col("idx").alias("x"), rate_expr(scale).alias("y"))
-
-
 def rate_series(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One row per key with its points in x order; null (not empty) for a key with one instant.
 
