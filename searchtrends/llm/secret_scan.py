@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrends.sources.staging import stage
@@ -49,24 +49,44 @@ LIMIT_Z = 3.0
 #: The same for too few changes between kinds of characters, by which names of several words differ.
 LIMIT_FEW_CHANGES = 2.0
 SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
+#: Patterns in the order of their kinds; the last two both find strings to test.
+PATTERNS = (ASSIGN, ACCESS, HEX, CANDIDATE, PART)
+RANDOM = KINDS.index("random")
+#: Characters in a block of a text; a part is cut from the blocks that hold it, not from the whole text.
+BLOCK_CHARS = 512
+
+
+def _matches(text: Column, pattern: int) -> Column:
+    """Matches of ``PATTERNS[pattern]`` in order, with the number of characters since the match before."""
+    gaps = F.transform(F.split(text, PATTERNS[pattern], -1), lambda gap: F.char_length(gap))
+    pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(PATTERNS[pattern]), F.lit(0)).alias("match"))
+    return F.transform(
+        F.filter(pairs, lambda x: x["match"].isNotNull()),
+        lambda x: F.struct(F.lit(pattern).alias("pattern"), x["gap"].alias("gap"), x["match"].alias("match")),
+    )
 
 
-def _spans(text: Column, pattern: str, kind: int) -> Column:
-    """Matches of a pattern as ``SPANS``; positions count characters (code points)."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
-    start = F.struct(F.lit(0).alias("pos"), F.array().cast(SPANS).alias("found"))
-
-    def step(acc: Column, x: Column) -> Column:
-        at = acc["pos"] + F.char_length(x["gap"])
-        end = at + F.char_length(x["match"])
-        span = F.struct(at.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(end.alias("pos"), F.concat(acc["found"], F.array(span)).alias("found"))
+def _placed(found: DataFrame) -> DataFrame:
+    """Spans ``(row, start, kind, end, match)`` of the matches ``(row, at, pattern, gap, match)``.
 
-    pairs = F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
-    return F.when(F.size(matches) == 0, F.array().cast(SPANS)).otherwise(
-        F.aggregate(pairs, start, step, lambda acc: acc["found"])
-    )
+    Strings to test are left out where a known format overlaps them, and come
+    once if two patterns find them.  Positions are running sums and overlaps
+    are seen in sorted order, so the work grows with the number of matches.
+    """
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    length = F.char_length("match")
+    end = F.sum(F.col("gap") + length).over(Window.partitionBy("row", "pattern").orderBy("at").rowsBetween(*so_far))
+    spans = found.repartition("row").withColumn("end", end.cast("int"))
+    spans = spans.select("row", (F.col("end") - length).alias("start"), F.least("pattern", F.lit(RANDOM)).alias("kind"), "end", "match")
+    spans = spans.where((F.col("kind") > 0) | (F.char_length(F.regexp_extract("match", ASSIGN, 2)) >= 8))
+    # A known format overlaps a string if, of those that start before the string's end, one ends after its start.
+    known = F.col("kind") < RANDOM
+    order = Window.partitionBy("row").orderBy(F.when(known, F.col("start")).otherwise(F.col("end")), known, "start")
+    span = F.struct("start", "kind", "end")
+    spans = spans.withColumn("reach", F.max(F.when(known, F.col("end"))).over(order.rowsBetween(*so_far)))
+    spans = spans.withColumn("again", F.lag(span).over(order).eqNullSafe(span))
+    free = ~F.col("again") & (F.coalesce("reach", F.lit(0)) <= F.col("start"))
+    return spans.where(known | free).drop("reach", "again")
 
 
 def _change_chance(alphabet: str) -> float:
@@ -151,27 +171,25 @@ def find_secrets(
         F.col(id_col).alias("id"),
         F.monotonically_increasing_id().alias("row"),
         F.xxhash64(text).alias("text_hash"),
-        F.filter(
-            _spans(text, ASSIGN, 0), lambda x: F.char_length(F.regexp_extract(x["match"], ASSIGN, 2)) >= 8
-        ).alias("assign"),
-        _spans(text, ACCESS, 1).alias("access"),
-        _spans(text, HEX, 2).alias("hex"),
-        F.array_union(_spans(text, CANDIDATE, 3), _spans(text, PART, 3)).alias("open"),
-    ).select("id", "row", "text_hash", F.concat("assign", "access", "hex").alias("base"), "open")
-    free = F.filter("open", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    found = stage(found.withColumn("open", free), "secret-candidates")
-
-    tested = _with_battery(found.select("row", F.explode("open").alias("span")).select("row", "span", "span.match"))
-    tested = stage(tested.select("row", "span", "passes", "p"), "secret-tests")
+        F.concat(*[_matches(text, i) for i in range(len(PATTERNS))]).alias("found"),
+    )
+    found = stage(found, "secret-candidates")
+    spans = _placed(found.select("row", F.posexplode("found").alias("at", "m")).select("row", "at", "m.*"))
+    spans = stage(spans, "secret-spans")
+
+    tested = _with_battery(spans.where(F.col("kind") == RANDOM)).select(*spans.columns, "passes", "p")
+    tested = stage(tested, "secret-tests")
+    before = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     random = (
         tested.where(F.col("passes") & (F.col("p") <= _p_limit(tested, false_share)))
-        .groupBy(F.col("row").alias("_row"))
-        .agg(F.collect_list("span").alias("more"))
+        .withColumn("reach", F.max("end").over(before))
+        .where("reach IS NULL OR reach < end")  # the others are parts of a longer one
+    )
+    reported = spans.where(F.col("kind") < RANDOM).union(random.select(*spans.columns))
+    reported = reported.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "match"))).alias("spans"))
+    return found.join(reported, "row", "left").select(
+        "id", "text_hash", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
     )
-    around = lambda x, y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]) & (x["match"] != y["match"])
-    random = random.withColumn("more", F.filter("more", lambda x: ~F.exists("more", lambda y: around(x, y))))
-    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPANS))))
-    return found.join(random, F.col("row") == F.col("_row"), "left").select("id", "text_hash", spans.alias("spans"))
 
 
 def span_text(spans: Column) -> Column:
@@ -182,6 +200,22 @@ def span_text(spans: Column) -> Column:
     )
 
 
+def _without(text: Column, gaps: Column, last: Column, mask: str) -> Column:
+    """The parts ``gaps`` (``from``, ``start``) of a text and all from ``last`` on, with ``mask`` between them."""
+
+    def part(blocks: Column, start: Column, end: Column) -> Column:
+        first, final = (start / BLOCK_CHARS).cast("int"), (end / BLOCK_CHARS).cast("int")
+        held = F.array_join(F.slice(blocks, first + 1, final - first + 1), "")
+        return F.substring(held, start % BLOCK_CHARS + 1, end - start)
+
+    def joined(blocks: Column) -> Column:
+        parts = F.transform(gaps, lambda gap: part(blocks, gap["from"], gap["start"]))
+        return F.array_join(F.concat(parts, F.array(part(blocks, last, F.char_length(text)))), mask)
+
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return F.get(F.transform(F.array(blocks), joined), F.lit(0))  # the blocks are made once for all parts
+
+
 def mask_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]", false_share: float = 0.01
 ) -> DataFrame:
@@ -189,21 +223,19 @@ def mask_secrets(
 
     Spans that overlap become one mask.  Rows are matched to their spans by
     id and text, so repeated ids and null ids are masked rightly too.
+    Columns may have any names.
     """
-    found = find_secrets(docs, id_col, text_col, false_share).where(F.size("spans") > 0)
-    found = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    text = F.col(text_col)
-    start = F.struct(F.lit(0).alias("pos"), F.lit("").alias("done"))
-
-    def step(acc: Column, s: Column) -> Column:
-        before = F.concat(acc["done"], F.substring(text, acc["pos"] + 1, s["start"] - acc["pos"]), F.lit(mask))
-        return F.struct(
-            F.greatest(acc["pos"], s["end"]).alias("pos"),
-            F.when(s["start"] >= acc["pos"], before).otherwise(acc["done"]).alias("done"),
-        )
-
-    rest = lambda acc: F.concat(acc["done"], F.substring(text, acc["pos"] + 1, F.char_length(text)))
-    masked = F.when(F.col("_spans").isNull(), text).otherwise(F.aggregate("_spans", start, step, rest))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash"))
-    joined = docs.join(found.dropDuplicates(["_id", "_hash"]), same, "left")
-    return joined.select(*[masked.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    key = ["id", "text_hash"]
+    spans = find_secrets(docs, id_col, text_col, false_share).where(F.size("spans") > 0).dropDuplicates(key)
+    spans = spans.select(*key, F.explode("spans").alias("span")).select(*key, "span.start", "span.kind", "span.end")
+    before = Window.partitionBy(*key).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("from", F.coalesce(F.max("end").over(before), F.lit(0)))
+    gap = F.when(F.col("from") <= F.col("start"), F.struct("from", "start"))
+    found = spans.groupBy(*key).agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("last"))
+
+    column = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+    text = column[text_col]
+    same = column[id_col].eqNullSafe(F.col("found.id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("found.text_hash"))
+    masked = F.when(F.col("found.last").isNull(), text).otherwise(_without(text, F.col("found.gaps"), F.col("found.last"), mask))
+    joined = docs.alias("docs").join(found.alias("found"), same, "left")
+    return joined.select(*[(masked if c == text_col else column[c]).alias(c) for c in docs.columns])
