@@ -194,15 +194,20 @@ class ToxicityModel:
         return ToxicityModel(lexicons[0], trees, calibration, share)
 
     def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
-        """``docs`` with one more column, the score; null and empty texts are scored like any other."""
+        """``docs`` with one more column, the score, in place of any of that name.
+
+        Null and empty texts are scored like any other, and repeated rows each
+        get the same score.  All other columns stay as they are, whatever their names.
+        """
+        docs = docs.drop(score_col)
         if self.trees is None:
             return docs.withColumn(score_col, F.lit(self.share))
-        raw = docs.withColumn("_f", _features([self.lexicon])(text_col, F.lit(0)))
+        names = docs.columns
+        plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
+        raw = plain.withColumn("features", array_to_vector(_features([self.lexicon])(f"c{names.index(text_col)}", F.lit(0))))
         steps = [*zip(self.calibration.boundaries, self.calibration.predictions, strict=True)]
-        scored = self.trees.setFeaturesCol("_v").setPredictionCol("_t").setRawPredictionCol("_r").setProbabilityCol("_p").transform(
-            raw.withColumn("_v", array_to_vector("_f"))
-        )
-        return scored.withColumn(score_col, _calibrated(vector_to_array("_p")[1], steps)).drop("_f", "_v", "_t", "_r", "_p")
+        score = _calibrated(vector_to_array("probability")[1], steps)
+        return self.trees.transform(raw).select(*[F.col(c).alias(name) for c, name in zip(plain.columns, names, strict=True)], score.alias(score_col))
 
 
 def _calibrated(raw: Column, steps: list[tuple[float, float]]) -> Column:

@@ -33,6 +33,15 @@ def test_held_out_texts_are_told_apart(spark):
     assert sum((r.score >= 0.5) == r.toxic for r in found) / len(found) > 0.95
 
 
+def test_scored_tables_may_be_empty_and_have_any_columns(spark):
+    model = ToxicityModel.fit(spark.createDataFrame(made_up_rows(200, 3), "doc_id long, text string, toxic int"))
+    docs = spark.createDataFrame([(1, "you idiot", 2, "x")] * 2, "score int, text string, probability int, rawPrediction string")
+    scored = model.score(docs)
+    assert scored.columns == ["text", "probability", "rawPrediction", "score"]
+    assert [tuple(r)[:3] for r in scored.collect()] == [("you idiot", 2, "x")] * 2
+    assert model.score(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([0] * 5, 0.0), ([1] * 30, 1.0)])
 def test_labels_of_one_kind(spark, labels, score):
     rows = [(i, "some text", label) for i, label in enumerate(labels)]
