@@ -56,11 +56,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     with an equal text), ``group_size``, ``kept`` and ``text_sha256``.
 
     Every text is cut into content-defined chunks of about ``2**mean_bits``
-    bytes.  A chunk's identifier is given out once for its length and
-    SHA-256, and texts are equal when their ordered lists of identifiers are.
+    bytes.  A chunk's identifier is given out once for its SHA-256, and texts
+    are equal when their ordered lists of identifiers are.
     Texts are read once and never shuffled: what moves is 32 bytes for each
     chunk, then the short lists.  Text that recurs in very many documents is
-    counted map-side, so it fills no single task.
+    counted map-side, and the counts are written to a table before the
+    documents meet them, so that Spark can split a very large group among tasks.
 
     Null and empty texts are equal to each other.  A text of white space only
     equals a single space.  Repeated rows each count and come back; of rows
@@ -100,5 +101,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "text-recipes",
     )
     groups = named.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stage(groups, "equal-texts")
     kept = F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False))
     return named.join(groups, "recipe").select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
