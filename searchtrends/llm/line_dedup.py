@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrends.sources.staging import stage
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WHITE = " \t\n\x0b\f\r"
 
@@ -27,56 +29,57 @@ def _line_keys(text: Column, min_chars: int) -> Column:
 
 
 def dedup_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, min_docs: int = 3
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, min_docs: int = 3, counts: bool = True
 ) -> DataFrame:
     """Drop lines found in at least ``min_docs`` documents, except in the last document that holds them.
 
     Lines are compared after stripping white space at both ends and
     lower-casing A-Z; lines of fewer than ``min_chars`` characters always
     stay.  Returns every row and column of ``docs`` with the text's shared
-    lines removed and two more columns, ``n_lines`` (before) and
-    ``n_dropped``.
+    lines removed and, with ``counts``, two more columns, ``n_lines`` (before)
+    and ``n_dropped``, in place of any that have these names.
 
     A null or empty text is one empty line and comes back empty.  Repeated
     rows of one id count as one document and are all cleaned alike.  Rows
     with a null id keep all their lines and are not counted.
 
     Only line hashes and ids are shuffled to find shared lines; a line that
-    a large share of documents holds is counted map-side first.  The texts
-    move once, to meet the list of their shared lines.
+    a large share of documents holds is counted map-side first.  The shared
+    lines are written to a table of their own, so that Spark can split the
+    rows of a very common line among tasks when they meet it.  The texts move
+    once, to meet the list of their shared lines.
     """
+    if counts:
+        docs = docs.drop("n_lines", "n_dropped")
+    names = docs.columns
+    docs = docs.toDF(*[f"c{i}" for i in range(len(names))])  # whatever the names, they clash with none used here
+    id_col, text_col = f"c{names.index(id_col)}", f"c{names.index(text_col)}"
+    text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("_doc"),
-        F.explode(F.array_distinct(_line_keys(F.coalesce(text_col, F.lit("")), min_chars))).alias("_key"),
-    )
-    keyed = keyed.where(F.col("_key").isNotNull()).select("_doc", F.col("_key.a").alias("_a"), F.col("_key.b").alias("_b"))
-    shared = (
-        keyed.groupBy("_a", "_b")
-        .agg(F.count_distinct("_doc").alias("_n"), F.max("_doc").alias("_last"))
-        .where(F.col("_n") >= min_docs)
-        .select("_a", "_b", "_last")
+        F.col(id_col).alias("doc"), F.explode(F.array_distinct(_line_keys(text, min_chars))).alias("key")
     )
+    keyed = keyed.where(F.col("key").isNotNull()).select("doc", "key.a", "key.b")
+    shared = keyed.groupBy("a", "b").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("last"))
+    shared = stage(shared.where(F.col("n") >= min_docs).select("a", "b", "last"), "shared-lines")
     doomed = (
-        keyed.join(shared, ["_a", "_b"])
-        .where(F.col("_doc") != F.col("_last"))
-        .groupBy(F.col("_doc").alias("_id"))
-        .agg(F.collect_set(F.struct(F.col("_a").alias("a"), F.col("_b").alias("b"))).alias("_shared"))
+        keyed.join(shared, ["a", "b"])
+        .where(F.col("doc") != F.col("last"))
+        .groupBy("doc")
+        .agg(F.collect_set(F.struct("a", "b")).alias("shared"))
     )
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.split(text, "\n", -1)
-    keep = F.transform(_line_keys(text, min_chars), lambda k: k.isNull() | ~F.array_contains(F.col("_shared"), k))
-    joined = docs.join(doomed, F.col(id_col) == F.col("_id"), "left")
-    cleaned = joined.withColumn("_lines", lines).withColumn(
-        "_kept",
-        F.when(F.col("_shared").isNull(), F.col("_lines")).otherwise(
+    keep = F.transform(_line_keys(text, min_chars), lambda k: k.isNull() | ~F.array_contains(F.col("shared"), k))
+    joined = docs.join(doomed, F.col(id_col) == F.col("doc"), "left")
+    cleaned = joined.withColumn("lines", F.split(text, "\n", -1)).withColumn(
+        "kept",
+        F.when(F.col("shared").isNull(), F.col("lines")).otherwise(
             F.transform(
-                F.filter(F.arrays_zip(F.col("_lines").alias("l"), keep.alias("k")), lambda x: F.coalesce(x["k"], F.lit(True))),
+                F.filter(F.arrays_zip(F.col("lines").alias("l"), keep.alias("k")), lambda x: F.coalesce(x["k"], F.lit(True))),
                 lambda x: x["l"],
             )
         ),
     )
-    return cleaned.select(
-        *[F.array_join("_kept", "\n").alias(c) if c == text_col else F.col(c) for c in docs.columns],
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"),
-    )
+    columns = [(F.array_join("kept", "\n") if c == text_col else F.col(c)).alias(name) for c, name in zip(docs.columns, names, strict=True)]
+    if counts:
+        dropped = F.size("lines") - F.size("kept")
+        columns += [F.size("lines").cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped")]
+    return cleaned.select(*columns)

@@ -228,5 +228,5 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Takes the options of ``near_duplicates``.  All columns stay as they are.
     """
-    dropped = near_duplicates(docs, id_col, text_col, **options).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = near_duplicates(docs, id_col, text_col, **options).where("NOT kept").select("doc_id").distinct()
+    return docs.alias("docs").join(dropped.alias("dropped"), F.col(f"docs.`{id_col}`") == F.col("dropped.doc_id"), "left_anti")

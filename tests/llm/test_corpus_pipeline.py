@@ -30,3 +30,12 @@ def test_each_stage_does_its_work(spark, scratch):
     assert lines.keys() - near.keys() == {1002}
     assert secrets.keys() == near.keys() and secrets[1007].startswith("[secret] ")
     assert packed.keys() == secrets.keys()
+
+
+def test_run_on_whole_and_empty_tables(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    for name, rows in {"some": [(i, f"text number {i} of a small table", "en", "s", 9) for i in range(30)], "none": []}.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}/documents.parquet")
+        spark.createDataFrame([(r[0], 0) for r in rows], "doc_id long, toxic int").write.parquet(f"{scratch}/{name}/labels.parquet")
+        packed = corpus_pipeline.run(spark, f"{scratch}/{name}")
+        assert {r.doc_id for r in packed.collect()} == {r[0] for r in rows}

@@ -38,5 +38,35 @@ def test_shared_lines_stay_in_the_last_document_only(spark):
     assert sorted(((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in found.collect()), key=str) == cleaned(rows)
 
 
+def test_columns_may_have_any_names(spark):
+    line = "a line that three documents hold"
+    docs = spark.createDataFrame([(i, line, 7, 8, 9) for i in range(3)], "doc_id long, text string, n_lines int, shared int, doc int")
+    assert sorted(map(tuple, dedup_lines(docs, counts=False).collect())) == [(0, "", 7, 8, 9), (1, "", 7, 8, 9), (2, line, 7, 8, 9)]
+    counted = dedup_lines(docs)
+    assert counted.columns == ["doc_id", "text", "shared", "doc", "n_lines", "n_dropped"]
+    assert sorted(map(tuple, counted.collect())) == [(0, "", 8, 9, 1, 1), (1, "", 8, 9, 1, 1), (2, line, 8, 9, 1, 0)]
+
+
+def test_rows_of_a_very_common_line_are_split_among_tasks(spark):
+    line = "a line that nearly all documents hold"
+    rows = spark.range(40_000).selectExpr("id AS doc_id", f"IF(id % 5 = 0, concat('one line of its own ', id), '{line}') AS text")
+    low = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in low.items():
+        spark.conf.set(name, value)
+    try:
+        cleaned = dedup_lines(rows.repartition(8))
+        assert sum(r.n_dropped for r in cleaned.collect()) == 31_999
+        assert "skew=true" in cleaned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in low:
+            spark.conf.unset(name)
+
+
 def test_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
