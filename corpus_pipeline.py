@@ -10,6 +10,7 @@ the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchtrends.llm.jobs import toxicity_model, word_model
 from searchtrends.llm.line_dedup import dedup_lines
@@ -22,12 +23,13 @@ from searchtrends.sources.staging import stage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that a model learned from the ``labels`` of ``folder`` finds toxic."""
-    return toxicity_model(spark, folder).score(docs, score_col="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    score = "_".join([*docs.columns, "score"])  # longer than any column's name, so none has it
+    return toxicity_model(spark, folder).score(docs, score_col=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines that three or more documents share out of all but one of them; every document stays."""
-    return dedup_lines(docs).select(*docs.columns)
+    return dedup_lines(docs, counts=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
