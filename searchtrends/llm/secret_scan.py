@@ -49,6 +49,7 @@ LIMIT_Z = 3.0
 #: The same for too few changes between kinds of characters, by which names of several words differ.
 LIMIT_FEW_CHANGES = 2.0
 SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
+MATCHES = "array<struct<pattern:int,gap:int,match:string>>"
 #: Patterns in the order of their kinds; the last two both find strings to test.
 PATTERNS = (ASSIGN, ACCESS, HEX, CANDIDATE, PART)
 RANDOM = KINDS.index("random")
@@ -58,12 +59,14 @@ BLOCK_CHARS = 512
 
 def _matches(text: Column, pattern: int) -> Column:
     """Matches of ``PATTERNS[pattern]`` in order, with the number of characters since the match before."""
-    gaps = F.transform(F.split(text, PATTERNS[pattern], -1), lambda gap: F.char_length(gap))
-    pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(PATTERNS[pattern]), F.lit(0)).alias("match"))
-    return F.transform(
+    regex = PATTERNS[pattern]
+    gaps = F.transform(F.split(text, regex, -1), lambda gap: F.char_length(gap))
+    pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(regex), F.lit(0)).alias("match"))
+    found = F.transform(
         F.filter(pairs, lambda x: x["match"].isNotNull()),
         lambda x: F.struct(F.lit(pattern).alias("pattern"), x["gap"].alias("gap"), x["match"].alias("match")),
     )
+    return F.when(text.rlike(regex), found).otherwise(F.array().cast(MATCHES))  # most texts are searched only once
 
 
 def _placed(found: DataFrame) -> DataFrame:
