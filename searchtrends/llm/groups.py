@@ -24,6 +24,7 @@ def in_blocks(rows: DataFrame, key: str, row_id: str, limit: int, weight: Column
     """
     weigh = F.sum(F.lit(1) if weight is None else weight)
     sizes = rows.groupBy(key).agg(F.count("*").alias("_n"), F.ceil(weigh / limit).cast("int").alias("_blocks")).where("_n > 1")
+    sizes = stage(sizes, "group-sizes")  # read from a table, so that Spark can split the rows of a hot group
     own = F.pmod(F.xxhash64(row_id, F.lit(7)), "_blocks").cast("int")
     met = rows.join(sizes, key).withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     return met.select(
@@ -91,9 +92,10 @@ def components(links: DataFrame) -> DataFrame:
     Only ids with a link to another id are returned.  Alternates two steps
     until nothing changes: each id's larger neighbours, then its smaller
     ones, move over to its smallest.  Each needs a grouped minimum and a join,
-    no list of an id's neighbours, so an id with very many of them is no
-    problem.  Rounds grow with the logarithm of a component's length; each is
-    written to shared storage.
+    no list of an id's neighbours.  The minimums are written to shared storage
+    before the join, so that Spark can split the links of an id with very many.
+    Rounds grow with the logarithm of a component's length; each is written
+    as well.
     """
     state = F.struct(F.count("*"), F.bit_xor(F.xxhash64("a", "b")))
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -103,9 +105,10 @@ def components(links: DataFrame) -> DataFrame:
         if not now[0]:
             break
         both = edges.union(edges.select(F.col("b"), F.col("a")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        least = stage(both.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = stage(larger, "links")
+        least = stage(larger.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
         smaller = larger.join(least, "a").select(F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("m").alias("b"))
         edges = stage(smaller.distinct(), "links")
     roots = edges.select(F.col("b").alias("id")).distinct().select("id", F.col("id").alias("component_id"))

@@ -199,7 +199,7 @@ def near_duplicates(
     signed = stage(texts.mapInArrow(_signatures(bands), SIGNATURES), "signatures")
     known = signed.where("n_shingles > 0 AND row_id IS NOT NULL")
     same_set = ["n_shingles", "set_a", "set_b"]
-    sets = known.groupBy(*same_set).agg(F.min("row_id").alias("first_id"))
+    sets = stage(known.groupBy(*same_set).agg(F.min("row_id").alias("first_id")), "first-of-each-set")
     copies = known.join(sets, same_set).where("row_id <> first_id").select(F.col("row_id").alias("a"), F.col("first_id").alias("b"))
     firsts = known.join(sets.withColumnRenamed("first_id", "row_id"), ["row_id", *same_set], "left_semi")
     firsts = stage(firsts.select("row_id", "n_shingles", "signature", "bands"), "distinct-sets")
