@@ -124,13 +124,11 @@ def _tests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"key": batch["key"], "n": batch["n"], "s": batch["s"], "z": pa.array(z), "p": pa.array(p)})
 
 
-def trend_significance(points: DataFrame, false_share: float = 0.05, block_points: int = BLOCK_POINTS) -> DataFrame:
-    """Test each key's rates for a steady rise or fall: ``key, n, s, z, significant``.
-
-    ``s`` is the number of pairs of points whose later rate is higher less
-    those whose later rate is lower, ``z`` its distance from chance (Mann-Kendall, with ties).
-    Among the keys called significant, the expected share of chance results is ``false_share`` (Benjamini-Hochberg).
+def pair_sums(points: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """For each key with two points or more: ``key, n, s, ties``.
 
+    ``s`` is the number of pairs of points whose later rate is higher less those whose later rate is lower,
+    and ``ties`` what equal rates take off its variance.
     Every pair counts, yet no task compares more than a block of a key's points.
     Pairs within a block are counted there.  Of other pairs, those whose rates lie in
     different bands are counted from a grid of blocks and bands, and the rest within each band.
@@ -154,8 +152,17 @@ def trend_significance(points: DataFrame, false_share: float = 0.05, block_point
     grid = cells.groupBy("key", "block", "band").agg(F.sum("m").alias("m")).groupBy("key").agg(F.collect_list(F.struct("block", "band", "m")).alias("grid"))
     bands = cells.groupBy("key", "band").agg(F.collect_list(F.struct("block", "y", "m")).alias("cells")).select("key", "cells")
     parts = counted.select("key", "n", "s", "ties").unionByName(grid.mapInArrow(_across_bands, SUMS)).unionByName(bands.mapInArrow(_within_bands, SUMS))
-    sums = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ties").alias("ties")).where("n > 1")
-    tested = stage(sums.mapInArrow(_tests, "key string, n long, s long, z double, p double"), "trend-tests")
+    return parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ties").alias("ties")).where("n > 1")
+
+
+def trend_significance(points: DataFrame, false_share: float = 0.05, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """Test each key's rates for a steady rise or fall: ``key, n, s, z, significant``.
+
+    ``s`` is the number of pairs of points whose later rate is higher less
+    those whose later rate is lower, ``z`` its distance from chance (Mann-Kendall, with ties).
+    Among the keys called significant, the expected share of chance results is ``false_share`` (Benjamini-Hochberg).
+    """
+    tested = stage(pair_sums(points, block_points).mapInArrow(_tests, "key string, n long, s long, z double, p double"), "trend-tests")
     return tested.select("key", "n", "s", "z", (F.col("p") <= _p_limit(tested, false_share)).alias("significant"))
 
 
