@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrends.functions.expressions import MS_PER_DAY
-from searchtrends.operators import activity, bursts, gaps, rephrasing, report, rhythm, robust, series, significance, summaries, trend, turning
+from searchtrends.operators import activity, bursts, forecast, gaps, rephrasing, report, rhythm, robust, series, significance, summaries, trend, turning
 from searchtrends.operators.activity import day_of
 from searchtrends.plans.pipeline import search_trends as _rank_events
 from searchtrends.plans.pipeline import slopes_in_range, slopes_of, slopes_per_group, slopes_per_period
@@ -427,3 +427,8 @@ def trend_significance(spark: SparkSession, folder: str) -> DataFrame:
 def robust_trend_slopes(spark: SparkSession, folder: str) -> DataFrame:
     """Each key's trend as the median slope between all pairs of its rates, which a few freak rates can't decide."""
     return robust.robust_slopes(series.rate_points(_events(spark, folder)))
+
+
+def search_forecast(spark: SparkSession, folder: str, cutoff: str = "2026-05-18T00:00", window_days: int = 14) -> DataFrame:
+    """How often each key should be searched in the days after ``cutoff``, beside how often it was."""
+    return forecast.search_forecast(_events(spark, folder), _ms(cutoff), window_days * MS_PER_DAY)
