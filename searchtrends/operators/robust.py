@@ -15,6 +15,8 @@ from searchtrends.sources.staging import stage
 
 #: Points of a series solved in one task, and of one whose slopes are simply listed there.
 SERIES_POINTS, LISTED_POINTS = 1 << 17, 1500
+#: Of a longer series: points from which the search sets out, slopes listed at its end, and points that meet to list them.
+SAMPLE_POINTS, LISTED_SLOPES, BAND_POINTS = 1 << 15, 1 << 20, 2048
 #: Relative width at which the search for a slope ends.
 PRECISION = 1e-14
 #: Where to look next, in widths of the range from the expected place.
@@ -86,45 +88,128 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"key": batch["key"], "slope": pa.array(slopes, pa.float64())})
 
 
+def _first_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From some points of each series, a range that most likely holds its middle slope, and how far its rates spread around that trend."""
+    for batch in batches:
+        found = []
+        for points in batch["points"]:
+            x, y = (points.values.field(c).to_numpy() for c in ("x", "y"))
+            i, j = np.random.default_rng(0).integers(0, len(x), (2, 1 << 20))
+            i, j = i[x[i] != x[j]], j[x[i] != x[j]]
+            low, high = np.quantile((y[j] - y[i]) / (x[j] - x[i]), (0.49, 0.51))
+            lower, upper = np.quantile(y - (low + high) / 2 * x, (0.25, 0.75))
+            found.append((low, high, upper - lower))
+        columns = zip(("from", "to", "spread"), np.array(found).reshape(-1, 3).T, strict=True)
+        yield pa.RecordBatch.from_pydict({"key": batch["key"]} | {c: pa.array(v) for c, v in columns})
+
+
+def _pairs_between(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of points that change their order from the ranks ``low`` to the ranks ``high``, found by merging: the earlier and the later points."""
+    before, after = np.lexsort((x, low)), np.lexsort((-x, high))
+    rank = np.empty(len(x), np.int64)
+    rank[after] = np.arange(len(x))
+    rank, place, width = rank[before], np.arange(len(x)), 1
+    order, firsts, seconds = place, [place[:0]], [place[:0]]
+    while width < len(x):
+        stretch = place // (2 * width)
+        key = stretch * len(x) + rank
+        order = order[np.argsort(key[order], kind="stable")]
+        late = order[order // width % 2 == 1]
+        early = order[order // width % 2 == 0]
+        start, end = np.searchsorted(key[early], key[late]), np.searchsorted(key[early], (stretch[late] + 1) * len(x))
+        sizes = end - start
+        firsts.append(early[np.arange(sizes.sum()) + np.repeat(end - np.cumsum(sizes), sizes)])
+        seconds.append(np.repeat(late, sizes))
+        width *= 2
+    return before[np.concatenate(firsts)], before[np.concatenate(seconds)]
+
+
+def _list_slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slopes from ``low`` to ``high`` between points of one band, or of it and the next one."""
+    for batch in batches:
+        found = []
+        for points, low, high in zip(batch["points"], batch["low"].to_pylist(), batch["high"].to_pylist(), strict=True):
+            x, y, beyond = (points.values.field(c).to_numpy(zero_copy_only=False) for c in ("x", "y", "beyond"))
+            x, ranks = x.astype(float), _tilted_ranks(x.astype(float), y, low)
+            i, j = _pairs_between(x, ranks, _tilted_ranks(x, y, high))
+            own = ~(beyond[i] & beyond[j])
+            i, j = i[own], j[own]
+            slopes = np.maximum((y[j] - y[i]) / (x[j] - x[i]), np.nextafter(low, np.inf))
+            found.append(np.where(ranks[i] == ranks[j], low, slopes))
+        yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("key", "low", "high")} | {"slopes": pa.array(found, pa.list_(pa.float64()))})
+
+
+def _listed_middles(points: DataFrame, state: DataFrame) -> DataFrame:
+    """``key, slope`` of ranges with few slopes: these are listed, and the middle one is taken by its place.
+
+    Two points whose slope lies in a range are about as far from the line of slope ``low``, so
+    they meet in bands along that line, each compared with itself and the next one.
+    """
+    ranges = stage(state.groupBy("key", "low", "high").agg(F.max("step").alias("step"), F.max("n").alias("n")), "listed-ranges")
+    step = F.greatest("step", (F.col("high") - F.col("low")) * F.col("n") * 1.001)
+    band = F.floor((F.col("y") - F.col("low") * F.col("x")) / step)
+    met = points.join(F.broadcast(ranges), "key").withColumn("beyond", F.explode(F.array(F.lit(False), F.lit(True))))
+    met = met.groupBy("key", "low", "high", (band - F.col("beyond").cast("int")).alias("band")).agg(F.collect_list(F.struct("x", "y", "beyond")).alias("points"))
+    lists = met.where(F.size("points") > 1).select("key", "low", "high", "points").mapInArrow(_list_slopes, "key string, low double, high double, slopes array<double>")
+    lists = lists.where(F.size("slopes") > 0).groupBy("key", "low", "high").agg(F.sort_array(F.flatten(F.collect_list("slopes"))).alias("slopes"))
+    pairs = F.expr("n * (n - 1) div 2")
+    ties = F.size(F.filter("slopes", lambda s: s <= F.col("low")))
+    below = F.floor((pairs - F.col("s_low") - ties) / 2)
+    place = F.when(F.col("side") == "lower", F.floor((pairs - 1) / 2)).otherwise(F.floor(pairs / 2)) - below
+    return state.join(lists, ["key", "low", "high"]).select("key", F.get("slopes", place.cast("int")).alias("slope"))
+
+
 def _long_series(points: DataFrame, sizes: DataFrame, block_points: int) -> DataFrame:
     """``key, slope`` of series too long for one task.
 
-    Each pass counts, for a few guesses a key at once, the pairs above less those below the guess:
-    what ``pair_sums`` finds in the rates less guess times x.  The range that holds the median shrinks
-    until it is one number.  The lower and the upper middle slope are sought side by side.
+    Some of the points tell where to look.  Each pass then counts, for two guesses a key, the pairs above
+    less those below the guess: what ``pair_sums`` finds in the rates less guess times x.  When few slopes are
+    left between the guesses on either side of the median, they are listed.  The lower and the upper
+    middle slope have ranges of their own, which differ only where no slope lies between them.
     """
-    block = F.floor(F.col("x") / block_points)
-    points = stage(points.join(sizes.select("key"), "key", "left_semi").select("key", "x", "y", block.alias("block")), "long-series")
-    pairs = F.col("n") * (F.col("n") - 1) / 2
-    span = F.col("most") - F.col("least")
-    state = sizes.select(
+    points = stage(points.join(F.broadcast(sizes.select("key")), "key", "left_semi").select("key", "x", "y"), "long-series")
+    some = F.pmod(F.xxhash64("x"), F.ceil(F.col("n") / SAMPLE_POINTS)) == 0
+    sample = points.join(F.broadcast(sizes.select("key", "n")), "key").where(some).groupBy("key").agg(F.collect_list(F.struct("x", "y")).alias("points"))
+    first = sample.mapInArrow(_first_ranges, "key string, from double, to double, spread double")
+    pairs, span = F.expr("n * (n - 1) div 2"), F.col("most") - F.col("least")
+    flat = ZERO_TOLERANCE * F.col("mean_y") / F.col("n")  # a slope that counts as none
+    margin = F.greatest(flat / 2, PRECISION / 4 * F.greatest(F.abs("from"), F.abs("to")))
+    state = sizes.join(first, "key").select(
         "key",
         "n",
-        (ZERO_TOLERANCE * F.col("mean_y") / F.col("n")).alias("flat"),  # a slope that counts as none
+        flat.alias("flat"),
+        F.greatest(F.col("spread") * BAND_POINTS / F.col("n"), span * 1e-12).alias("step"),
+        F.array(F.col("from") - margin, F.col("to") + margin).alias("places"),
         F.explode(F.array(F.lit("lower"), F.lit("upper"))).alias("side"),
-        (-span).alias("low"),
-        span.alias("high"),
-        pairs.alias("above"),
-        (-pairs).alias("below"),
+        (-2 * span).alias("low"),
+        (2 * span).alias("high"),
+        pairs.alias("s_low"),
+        (-pairs).alias("s_high"),
     )
-    width, found = F.col("high") - F.col("low"), []
-    expected = F.col("low") + width * F.col("above") / (F.col("above") - F.col("below"))
-    places = [F.col("low") + width * k / 4 for k in (1, 2, 3)] + [expected + width * k for k in OFFSETS]
-    places = F.filter(F.array_distinct(F.array(*places)), lambda t: (t > F.col("low")) & (t < F.col("high")))
-    size = F.greatest(F.abs("low"), F.abs("high"))
-    wide = (size > F.col("flat")) & (width > PRECISION * size) & (F.size(places) > 0)
+    width, size = F.col("high") - F.col("low"), F.greatest(F.abs("low"), F.abs("high"))
+    expected = F.col("low") + width * (F.col("s_low") / (F.col("s_low") - F.col("s_high")))
+    near, thirds = F.array(expected - width / 128, expected + width / 128), F.array(F.col("low") + width / 3, F.col("high") - width / 3)
+    wide = (size > F.col("flat")) & (width > PRECISION * size)
+    few = F.col("s_low") - F.col("s_high") <= 2 * LISTED_SLOPES
+    closer = F.when(F.abs("low") < F.abs("high"), F.col("low")).otherwise(F.col("high"))
+    found, turn = [], 0
     while True:
         state = stage(state, "slope-ranges")
-        found.append(state.where(~wide))
-        state = state.where(wide)
+        found += [state.where(~wide).select("key", closer.alias("slope"))]
+        if not (listed := state.where(wide & few)).isEmpty():
+            found.append(_listed_middles(points, listed))
+        state = state.where(wide & ~few)
         if state.isEmpty():
             break
-        guesses = state.select("key", "n", "side", F.posexplode(places).alias("at", "guess"))
-        guesses = stage(guesses.withColumn("series", F.concat_ws(":", "side", "at", "key")), "slope-guesses")
-        placed = guesses.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / block_points))))
-        tilted = points.join(placed.drop("n"), ["key", "block"]).select(F.col("series").alias("key"), "x", (F.col("y") - F.col("guess") * F.col("x")).alias("y"))
+        if turn:
+            state = state.withColumn("places", thirds if turn % 3 == 0 else near)
+        inside = F.filter("places", lambda t: (t > F.col("low")) & (t < F.col("high")))
+        inside = F.when(F.size(inside) > 0, inside).otherwise(F.array((F.col("low") + F.col("high")) / 2))
+        guesses = state.select("key", F.explode(inside).alias("guess")).distinct()
+        guesses = stage(guesses.withColumn("series", F.concat_ws(":", "guess", "key")), "slope-guesses")
+        tilted = points.join(F.broadcast(guesses), "key").select(F.col("series").alias("key"), "x", (F.col("y") - F.col("guess") * F.col("x")).alias("y"))
         sums = pair_sums(tilted, block_points).select(F.col("key").alias("series"), "s")
-        counted = guesses.join(sums, "series").select("key", "side", "guess", "s")
+        counted = state.join(guesses.join(sums, "series").select("key", "guess", "s"), "key").where("guess > low AND guess < high")
         lower = (F.col("s") > 0) | ((F.col("s") == 0) & (F.col("side") == "upper"))
         ends = counted.groupBy("key", "side").agg(
             F.max(F.when(lower, F.struct("guess", "s"))).alias("up"), F.min(F.when(~lower, F.struct("guess", "s"))).alias("down")
@@ -133,16 +218,19 @@ def _long_series(points: DataFrame, sizes: DataFrame, block_points: int) -> Data
             "key",
             "n",
             "flat",
+            "step",
+            "places",
             "side",
             F.coalesce("up.guess", "low").alias("low"),
             F.coalesce("down.guess", "high").alias("high"),
-            F.coalesce(F.greatest("up.s", F.lit(1)).cast("double"), "above").alias("above"),
-            F.coalesce(F.least("down.s", F.lit(-1)).cast("double"), "below").alias("below"),
+            F.coalesce("up.s", "s_low").alias("s_low"),
+            F.coalesce("down.s", "s_high").alias("s_high"),
         )
+        turn += 1
     whole = found[0]
     for part in found[1:]:
         whole = whole.union(part)
-    return whole.groupBy("key").agg(F.avg(F.when(F.abs("low") < F.abs("high"), F.col("low")).otherwise(F.col("high"))).alias("slope"))
+    return whole.groupBy("key").agg(F.avg("slope").alias("slope"))
 
 
 def robust_slopes(points: DataFrame, series_points: int = SERIES_POINTS) -> DataFrame:

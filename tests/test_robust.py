@@ -58,6 +58,22 @@ def test_series_longer_than_a_task_takes(spark):
     check(robust.robust_slopes(table(spark, series), series_points=100).collect(), series)
 
 
+def test_a_long_series_is_counted_until_few_slopes_are_left(spark, monkeypatch):
+    r = random.Random(5)
+    series = {k: ys for k, ys in invented_series().items() if k in ("noise 201", "steps", "line")}
+    series["falling"] = [1e6 / r.randint(1, 900) - 3.0 * x for x in range(700)]  # made-up rates with many ties
+    monkeypatch.setattr(robust, "LISTED_SLOPES", 400)
+    counted, pair_sums = [], robust.pair_sums
+
+    def counting(points, block_points):
+        counted.append(points.groupBy("key").count().count())
+        return pair_sums(points, block_points)
+
+    monkeypatch.setattr(robust, "pair_sums", counting)
+    check(robust.robust_slopes(table(spark, series), series_points=100).collect(), series)
+    assert 0 < len(counted) <= 8 and max(counted) <= 2 * len(series)  # two guesses a series, in a few passes
+
+
 def test_click_table(spark, data_dir):
     for size in ("sf0.001", "odd"):
         folder, series = os.path.join(data_dir, size), defaultdict(list)
