@@ -2,10 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from searchtrends.llm import repeated_passages
-from searchtrends.llm.repeated_passages import SuffixFamily, drop_repeated_passages
+from searchtrends.llm.repeated_passages import SuffixFamily, SuffixLevel, drop_repeated_passages
 
 
 def plain(texts, length):
@@ -59,5 +60,28 @@ def test_batches_find_what_stands_in_older_levels():
     assert len(family.levels) < 7 and sum(len(level.order) for level, _ in family.levels) == len(counts)
 
 
+def test_only_large_groups_meet_older_levels(monkeypatch):
+    """Segments of different anchors hold no equal strings, so they must not be looked up in each other's levels."""
+    monkeypatch.setattr(repeated_passages, "BATCH_STARTS", 100)
+    looked_up, places = [], SuffixLevel.places
+    monkeypatch.setattr(SuffixLevel, "places", lambda level, heads: looked_up.append(len(heads)) or places(level, heads))
+    r = random.Random(2)
+
+    def found(buckets):
+        texts = [bytes(r.choice((2 * b + 40, 2 * b + 41)) for _ in range(r.randint(8, 40))) for b in buckets]
+        columns = {"bucket": buckets, "seg_a": range(len(buckets)), "seg_b": [0] * len(buckets), "text": texts}
+        batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+        rows = pa.Table.from_batches(repeated_passages._recurring_starts(8)([batch])).to_pylist()
+        starts = {(x["seg_a"], run["first"] + k) for x in rows for run in x["runs"] for k in range(run["size"])}
+        strings = [(b, t[i : i + 8], (n, i)) for n, (b, t) in enumerate(zip(buckets, texts)) for i in range(len(t) - 7)]
+        counts = Counter((b, s) for b, s, _ in strings)
+        return starts, {at for b, s, at in strings if counts[b, s] > 1}
+
+    starts, expected = found([n // 3 for n in range(90)])
+    assert starts == expected and not looked_up
+    starts, expected = found([7] * 60)
+    assert starts == expected and looked_up
+
+
 def test_empty_table(spark):
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
