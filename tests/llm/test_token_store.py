@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from searchtrends.llm import token_store
 from searchtrends.llm.token_store import WaveletMatrix
-from searchtrends.llm.tokens import WordEncoder
+from searchtrends.llm.tokens import TokenCounter, WordEncoder
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [
@@ -31,6 +31,21 @@ def test_words_encode_as_whole_texts_do():
         assert found == [e.ids for e in plain.encode_batch(part, add_special_tokens=False)]
 
 
+def test_counted_tokens_are_those_of_whole_texts(monkeypatch):
+    """Counts come from few calls: plain words are told to the model once, others go to the tokenizer as one text."""
+    plain = Tokenizer.from_file(MODEL)
+    r = random.Random(3)
+    marks = ["", "", ".", ",", "..", "!", "'s", "é", " ", "\n", "’", "\xa0", "ª", "ÿ.", "Þ", " \u0301", "\u0958", " \u0344", "\u1100\u1161 ", " \u2126", "\u212a", "ẞ ", "\U0001d15e", " \u2028"]
+    texts = [t or "" for t in ODD] + ["".join(r.choice("abÉß ") * r.randint(1, 5) + r.choice(marks) for _ in range(60)) for _ in range(300)]
+    for bits in (4, 16):  # the small table forgets most words
+        counter, parts = TokenCounter(open(MODEL).read(), bits), [texts[at : at + 7] for at in range(0, len(texts), 7)]
+        for part in parts:
+            assert counter.count(pa.array(part)).tolist() == [len(e.ids) for e in plain.encode_batch(part, add_special_tokens=False)]
+    monkeypatch.setattr(counter, "_count", lambda words: pytest.fail("counted known words again"))
+    assert counter.count(pa.array(["w" * 3000])).tolist() == [len(plain.encode("w" * 3000, add_special_tokens=False).ids)]
+    assert counter.count(pa.array([], pa.string())).tolist() == []
+
+
 @pytest.mark.parametrize("n, top", [(0, 2), (1, 2), (7, 1), (9000, 3), (20_000, 50_000), (5000, 1 << 20)])
 def test_wavelet_matrix_answers(n, top):
     ids = np.random.default_rng(n).integers(0, top, n).astype("<u4")
