@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from searchtrends.llm import collocations as module
 from searchtrends.llm.collocations import collocations
 
 
@@ -43,3 +46,21 @@ def test_equals_counting_every_phrase(spark):
 def test_empty_table_and_rare_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert collocations(spark.createDataFrame([("a b c", "en")], "text string, lang string")).count() == 0
+
+
+def test_rare_pairs_of_frequent_words_are_left_out_of_the_automata(spark, monkeypatch):
+    r = random.Random(8)
+    words = [f"w{i}" for i in range(120)]
+    rows = [(r.choice(["en", None]), " ".join([*r.choices(words, k=60), "new york city"])) for _ in range(300)]
+    rows += [("en", "new york " * 200), (None, None)]
+    sizes, by_bucket = [], module.by_bucket
+
+    def watched(built):
+        if "word2" in built.columns:
+            sizes.append(built.agg(F.sum(F.size("word2"))).first()[0])
+        return by_bucket(built)
+
+    monkeypatch.setattr(module, "by_bucket", watched)
+    docs = spark.createDataFrame([(t, l) for l, t in rows], "text string, lang string").repartition(3)
+    assert sorted(map(tuple, collocations(docs, least=50).collect())) == plain(rows, 50, 2000)
+    assert 0 < sum(sizes) < 200  # some 10,000 different pairs occur, nearly all of them once or twice
