centered_points: less than half the shuffle, as points are ordered once and only hot keys are split

Symptom: Centring the points of each series shuffled almost three times as much as the click table holds.
Evidence: On 0.04 GB, 101 MB were written to shuffles and 139 MB read. The points were ordered twice, once for the means and once for the result, and a table of ten-minute buckets nearly as long as the events (471,781 rows for 643,242 events) was shuffled each time.
Fix: The points are written once and read for both. Only keys with more events than a quarter of an average partition have their series cut into time buckets; any other series is ordered as a whole.
Effect: at 1 GB of input CPU 566 -> 451 s, shuffle 0.93 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.28 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 193 -> 204 MB; at 6 GB of input CPU 1756 -> 1155 s, shuffle 4.67 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.71 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 1107 -> 940 MB; with hot keys, at 1 GB of input CPU 579 -> 454 s, shuffle 0.86 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.27 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 218 -> 204 MB.

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrends.functions.expressions import RATE_SCALE
+from searchtrends.sources.staging import stage
 
 # Width of the time buckets that bound the size of one ordering task:
 # a (key, bucket) group holds at most this many distinct milliseconds.
@@ -63,6 +64,21 @@ def bucketed_instants(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, com
     )
 
 
+def _bucketed_hot_keys(events: DataFrame, bucket_ms: int) -> DataFrame:
+    """Instants as in ``bucketed_instants``, but only hot keys have time buckets; other keys have one bucket each.
+
+    A key is hot if it has more events than a quarter of an average shuffle
+    partition, so no whole series makes a task much larger, and there are at
+    most four hot keys per partition, which are safe to broadcast.
+    """
+    events = stage(events.select("key", "ts_ms"), "search-events")
+    share = events.count() / (4 * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hot = events.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > share).select(F.col("key").alias("hot_key"), F.lit(True).alias("hot"))
+    bucketed = _bucket(events.join(F.broadcast(hot), F.col("key").eqNullSafe(F.col("hot_key")), "left"), bucket_ms)
+    bucketed = bucketed.select("key", "ts_ms", F.when(F.col("hot"), F.col("bucket")).otherwise(F.lit(0)).alias("bucket"))
+    return bucketed.repartition("key", "bucket").groupBy("key", "bucket", "ts_ms").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def ordered_instants(instants: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Number each key's instants in time order and attach the next instant.
 
@@ -151,9 +167,14 @@ def interval_rates(pairs: DataFrame, scale: float = RATE_SCALE) -> DataFrame:
     return pairs.withColumn("y", rate_expr(scale))
 
 
-def rate_points(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, scale: float = RATE_SCALE) -> DataFrame:
-    """Events to points ``(key, x, y)``: x is the interval's index, y its rate."""
-    pairs = ordered_events(events, bucket_ms).where(F.col("next_ts_ms").isNotNull())
+def rate_points(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, scale: float = RATE_SCALE, split_all: bool = True) -> DataFrame:
+    """Events to points ``(key, x, y)``: x is the interval's index, y its rate.
+
+    Without ``split_all``, only the series of hot keys are cut into time buckets.  The events are then written
+    once and counted per key first, which pays where most keys have few events in a bucket.
+    """
+    ordered = ordered_events(events, bucket_ms) if split_all else _order_buckets(_bucketed_hot_keys(events, bucket_ms))
+    pairs = ordered.where(F.col("next_ts_ms").isNotNull())
     return pairs.select("key", F.col("idx").alias("x"), rate_expr(scale).alias("y"))
 
 

@@ -102,7 +102,7 @@ def rate_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def centered_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's deviations from its key's means."""
-    points = series.rate_points(_events(spark, folder))
+    points = stage(series.rate_points(_events(spark, folder), split_all=False), "rate-points")
     return trend.centered_points(points, trend.rate_means(trend.rate_totals(points)))
 
 

@@ -189,3 +189,22 @@ def test_points_of_a_hot_key_meet_their_mean_in_many_tasks(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(shares) >= 6 and max(r["count"] for r in shares) <= 2000
+
+
+def test_only_series_of_hot_keys_are_cut_into_time_buckets(spark):
+    rng = random.Random(12)
+    rows = [("hot", rng.randrange(5000)) for _ in range(3000)] + [(None, rng.randrange(5000)) for _ in range(30)]
+    rows += [(f"k{i}", rng.randrange(5000)) for i in range(200) for _ in range(rng.randrange(1, 9))]
+    events = events_df(spark, rows + rows[-50:])
+    buckets = series._bucketed_hot_keys(events, 100).groupBy("key").agg(F.countDistinct("bucket").alias("n")).collect()
+    assert {r.key: r.n for r in buckets if r.n > 1} == {"hot": 50}
+    points = [sorted(map(repr, series.rate_points(events, 100, split_all=split).collect())) for split in (True, False)]
+    assert points[0] == points[1] and any("key=None" in p for p in points[0])
+    assert series.rate_points(events_df(spark, []), split_all=False).count() == 0
+
+
+def test_points_are_ordered_once_before_their_means_are_taken(spark, data_dir):
+    from searchtrends.plans import click_jobs
+
+    plan = click_jobs.centered_points(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
